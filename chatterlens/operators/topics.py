@@ -108,11 +108,12 @@ def _assign(df: DataFrame, dictionary: DataFrame, keywords_col: str, key: str |
         # The dictionary is a scalar subquery: computed once per query and
         # shipped with the plan, so labelling needs no shuffle at all.
         dmap = dictionary.select(F.map_from_entries(F.collect_list(F.struct("keyword", "topic")))).scalar()
-        matches = F.filter(F.transform(phrases, lambda p: F.struct(p.alias("keyword"),
-                                                                    F.try_element_at(dmap, p).alias("topic"))),
-                           lambda m: m["topic"].isNotNull())
-        topic, matched = _labels_from_matches(matches, first_only)
-        return df.withColumn("topic", topic).withColumn("matched_keyword", matched)
+        matches = F.filter(F.transform(phrases, lambda p: F.struct(
+            p.alias("keyword"), F.try_element_at(F.col("__dmap"), p).alias("topic"))),
+            lambda m: m["topic"].isNotNull())
+        topic, matched = _labels_from_matches(F.col("__m"), first_only)
+        return (df.withColumn("__dmap", dmap).withColumn("__m", matches)
+                .withColumn("topic", topic).withColumn("matched_keyword", matched).drop("__dmap", "__m"))
     exploded = df.select(key, F.posexplode(phrases).alias("__pos", "__kw"))
     found = exploded.join(dictionary.select(F.col("keyword").alias("__kw"), F.col("topic").alias("__topic")),
                           "__kw")
