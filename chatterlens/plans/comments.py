@@ -16,8 +16,9 @@ from chatterlens.operators.sentiment import score_sentiment
 from chatterlens.operators.topics import assign_topic_first, assign_topics_all
 from chatterlens.plans.common import current_dictionary, distinct_history, feed_comments
 from chatterlens.plans.history import rebuild_summaries
+from chatterlens.plans.sql_parts import GOOD_MESSAGES, TOPIC_ENTRIES, with_ctes
 from chatterlens.session import store_dir
-from chatterlens.sources.store import replace_table, upsert_table
+from chatterlens.sources.store import read_if_exists, replace_table, upsert_table
 from chatterlens.sources.tables import load_resources, read_table
 
 
@@ -29,7 +30,7 @@ def parse_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_bad_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag every message good or bad and write the bad ones to a quarantine table."""
     flagged = flag_bad_records(read_table(spark, tables_dir, "comment_messages"))
-    path = f"{store_dir(spark)}/quarantine"
+    path = f"{store_dir(spark, tables_dir)}/quarantine"
     bad = replace_table(spark, flagged.filter("is_bad").drop("is_bad"), path)
     good = flagged.filter(~F.col("is_bad")).select("msg_offset", F.lit(False).alias("is_bad"))
     return good.unionByName(bad.select("msg_offset", F.lit(True).alias("is_bad")))
@@ -113,18 +114,19 @@ def comments_by_reference_key_job(spark: SparkSession, tables_dir: str) -> DataF
 def merge_feed_into_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the parsed feed into the stored comments by id and write the result.
 
-    The stored table is bucketed by a hash of the id, and only the buckets
-    that hold changed rows are rewritten.
+    The stored table starts as the current history and is bucketed by a
+    hash of the id; each merge rewrites only the buckets that hold ids the
+    feed changed, so merging the same feed again changes nothing.
     """
     history = read_table(spark, tables_dir, "comment_history")
     merged = merge_feed_into_history(history, feed_comments(spark, tables_dir))
-    path = f"{store_dir(spark)}/merged_comments"
-    base = latest_comment_versions(history).select(
-        "id", "author", "body", "subreddit", "upvotes", "downvotes", "over_18", "api_timestamp",
-        F.lit("history").alias("source"))
-    upsert_table(spark, path, base, "id")
-    changed = merged.filter(F.col("source") == "feed")
-    return upsert_table(spark, path, changed, "id")
+    path = f"{store_dir(spark, tables_dir)}/merged_comments"
+    if read_if_exists(spark, path) is None:
+        base = latest_comment_versions(history).select(
+            "id", "author", "body", "subreddit", "upvotes", "downvotes", "over_18", "api_timestamp",
+            F.lit("history").alias("source"))
+        upsert_table(spark, path, base, "id")
+    return upsert_table(spark, path, merged.filter(F.col("source") == "feed"), "id")
 
 
 def rescore_and_relabel_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,8 +140,106 @@ def rescore_and_relabel_history_job(spark: SparkSession, tables_dir: str) -> Dat
         .drop("sentiment_score", "keywords", "country").repartition("id")
     rescored = classify_country(enrich_text(latest, res, "id"), res.communities, "subreddit")
     labelled = assign_topic_first(rescored, current_dictionary(spark, tables_dir), key="id")
-    root = store_dir(spark)
+    root = store_dir(spark, tables_dir)
     stored = replace_table(spark, labelled.drop("topic", "matched_keyword"), f"{root}/comments")
     relabelled = assign_topic_first(stored, current_dictionary(spark, tables_dir), key="id")
     rebuild_summaries(spark, relabelled, read_table(spark, tables_dir, "country_codes"), root)
     return relabelled.select("id", "sentiment_score", "keywords", "country", "topic", "matched_keyword")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what the jobs return (used by the tests)
+
+_GOOD = with_ctes(GOOD_MESSAGES)
+
+PARSE_COMMENTS_SQL = _GOOD + "\nSELECT * FROM good"
+
+SPLIT_BAD_RECORDS_SQL = _GOOD + "\nSELECT msg_offset, NOT good AS is_bad FROM checked"
+
+CLASSIFY_COUNTRY_SQL = _GOOD + """
+SELECT g.msg_offset, coalesce(c.country, 'Unknown') AS country
+FROM good g LEFT JOIN communities c ON c.community = lower(g.subreddit)"""
+
+COMMENT_EVENT_TIMES_SQL = _GOOD + """
+SELECT msg_offset, to_timestamp(floor("timestamp")) AS api_timestamp,
+       to_timestamp(floor(CAST(CAST("timestamp" AS FLOAT) AS DOUBLE))) AS api_timestamp_f32
+FROM good"""
+
+COMMENT_ROW_IDS_SQL = _GOOD + """
+SELECT id, substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4)
+           || '-' || substr(h, 21, 12) AS uuid
+FROM (SELECT DISTINCT id, md5(id) AS h FROM good)"""
+
+COMMENTS_BY_REFERENCE_KEY_SQL = _GOOD + """
+SELECT subreddit, slot_time, arg_max(id, msg_offset) AS id, max(msg_offset) AS msg_offset
+FROM (SELECT subreddit, to_timestamp(floor(CAST(CAST("timestamp" AS FLOAT) AS DOUBLE))) AS slot_time, id,
+             msg_offset FROM good)
+GROUP BY subreddit, slot_time"""
+
+CLASSIFY_SENTIMENT_SQL = """
+SELECT DISTINCT uuid, CASE WHEN CAST(sentiment_score AS DOUBLE) >= 0.05 THEN 'positive'
+                           WHEN CAST(sentiment_score AS DOUBLE) <= -0.05 THEN 'negative'
+                           WHEN sentiment_score IS NOT NULL THEN 'neutral' END AS sentiment_class
+FROM comment_history"""
+
+_KEYWORD_LISTS = """
+WITH lists AS (
+  SELECT DISTINCT uuid, keywords FROM comment_history
+), cleaned AS (
+  SELECT uuid, list_filter(list_transform(string_split(coalesce(keywords, ''), ','),
+                                          lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))),
+                           lambda x: x <> '') AS keyword_list
+  FROM lists
+)"""
+
+SPLIT_KEYWORDS_SQL = _KEYWORD_LISTS + """
+SELECT uuid, keyword_list, CASE WHEN len(keyword_list) > 0 THEN array_to_string(keyword_list, ',') END
+       AS keywords_joined
+FROM cleaned"""
+
+_MATCHES = with_ctes(TOPIC_ENTRIES) + """,
+lists AS (SELECT DISTINCT uuid, keywords FROM comment_history),
+cleaned AS (
+  SELECT uuid, list_filter(list_transform(string_split(coalesce(keywords, ''), ','),
+                                          lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))),
+                           lambda x: x <> '') AS keyword_list
+  FROM lists
+),
+phr AS (SELECT uuid, unnest(keyword_list) AS phrase, unnest(range(len(keyword_list))) AS pos FROM cleaned),
+matched AS (SELECT p.uuid, p.pos, p.phrase, d.topic FROM phr p JOIN dictionary d ON d.keyword = p.phrase)"""
+
+ASSIGN_TOPICS_ALL_SQL = _MATCHES + """
+SELECT c.uuid, coalesce(m.topics, 'other') AS topic, m.phrases AS matched_keyword
+FROM cleaned c LEFT JOIN (
+  SELECT uuid, string_agg(topic, ',' ORDER BY pos) AS topics, string_agg(phrase, ',' ORDER BY pos) AS phrases
+  FROM matched GROUP BY uuid) m USING (uuid)"""
+
+ASSIGN_TOPIC_FIRST_SQL = _MATCHES + """
+SELECT c.uuid, coalesce(m.topic, 'other') AS topic, m.phrase AS matched_keyword
+FROM cleaned c LEFT JOIN (
+  SELECT uuid, arg_min(topic, pos) AS topic, arg_min(phrase, pos) AS phrase FROM matched GROUP BY uuid
+) m USING (uuid)"""
+
+LATEST_COMMENT_VERSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingest_timestamp DESC, uuid DESC) AS rn
+  FROM comment_history) WHERE rn = 1"""
+
+FIND_COMMENT_SQL = "SELECT * FROM comment_history WHERE uuid = (SELECT min(uuid) FROM comment_history)"
+
+MERGE_FEED_INTO_HISTORY_SQL = with_ctes(GOOD_MESSAGES) + """,
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingest_timestamp DESC, uuid DESC) AS rn
+    FROM comment_history) WHERE rn = 1
+),
+candidates AS (
+  SELECT id, author, body, subreddit, upvotes, downvotes, over_18, api_timestamp, 'history' AS source,
+         ingest_timestamp AS version, 0 AS feed, NULL::BIGINT AS off FROM latest
+  UNION ALL
+  SELECT id, author, body, subreddit, upvotes, downvotes, over_18, to_timestamp(floor("timestamp")),
+         'feed', published_at, 1, msg_offset FROM good
+)
+SELECT * EXCLUDE (rn, version, feed, off) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC, feed DESC, off DESC NULLS LAST) AS rn
+  FROM candidates) WHERE rn = 1"""

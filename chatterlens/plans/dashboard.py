@@ -18,6 +18,7 @@ from chatterlens.operators.summaries import (country_sentiment, country_sentimen
 from chatterlens.operators.topics import OTHER_TOPIC, latest_version, topic_names
 from chatterlens.plans.common import current_topic, default_period, relabelled_history
 from chatterlens.sources.tables import read_table
+from chatterlens.plans.sql_parts import PERIOD, RELABELLED, TOPIC_ENTRIES, with_ctes
 
 DEFAULT_COUNTRY = "Australia"
 
@@ -147,3 +148,67 @@ def slice_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_options_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_options(read_table(spark, tables_dir, "topic_versions"),
                           read_table(spark, tables_dir, "country_codes"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what the panels return (used by the tests)
+
+_BASE = with_ctes(TOPIC_ENTRIES, RELABELLED)
+
+KEYWORD_FREQUENCY_SQL = _BASE + f"""
+SELECT matched_keyword, CAST(sum(comment_count) AS BIGINT) AS frequency
+FROM keyword_summary
+WHERE topic = (SELECT topic FROM current_topic) AND country = 'Australia' AND {PERIOD}
+GROUP BY matched_keyword"""
+
+_SHARES = """
+  CAST(sum(positive_count) AS DOUBLE) * 100.0 / nullif(sum(positive_count + negative_count + neutral_count), 0)
+    AS popularity,
+  CAST(sum(negative_count) AS DOUBLE) * 100.0 / nullif(sum(positive_count + negative_count + neutral_count), 0)
+    AS disliked,
+  CAST(sum(neutral_count) AS DOUBLE) * 100.0 / nullif(sum(positive_count + negative_count + neutral_count), 0)
+    AS neutral"""
+
+SENTIMENT_SHARE_SQL = _BASE + f"""
+SELECT country, {_SHARES}
+FROM country_sentiment
+WHERE topic = (SELECT topic FROM current_topic) AND country = 'Australia' AND {PERIOD}
+GROUP BY country, topic"""
+
+SENTIMENT_SHARE_ALL_COUNTRIES_SQL = _BASE + f"""
+SELECT country, {_SHARES}
+FROM country_sentiment
+WHERE topic = (SELECT topic FROM current_topic) AND {PERIOD}
+GROUP BY country, topic"""
+
+POSITIVE_BY_COUNTRY_SQL = _BASE + f"""
+SELECT country AS label, CAST(sum(total_positive) AS INTEGER) AS size
+FROM country_summary WHERE topic = (SELECT topic FROM current_topic) AND {PERIOD}
+GROUP BY country"""
+
+NEGATIVE_BY_COUNTRY_SQL = _BASE + f"""
+SELECT country AS label, CAST(sum(total_negative) AS BIGINT) AS size
+FROM country_summary WHERE topic = (SELECT topic FROM current_topic) AND {PERIOD}
+GROUP BY country"""
+
+SENTIMENT_COUNT_SERIES_SQL = _BASE + f"""
+SELECT country, topic, api_timestamp AS time, positive_count AS positive, negative_count AS negative,
+       neutral_count AS neutral
+FROM country_sentiment
+WHERE topic = (SELECT topic FROM current_topic) AND country = 'Australia' AND {PERIOD}
+ORDER BY time"""
+
+SENTIMENT_SCORE_SERIES_SQL = _BASE + f"""
+SELECT country, topic, api_timestamp AS time, sentiment_score_avg AS avg_score
+FROM country_sentiment
+WHERE topic = (SELECT topic FROM current_topic) AND country = 'Australia' AND {PERIOD}
+ORDER BY time"""
+
+SLICE_SUMMARY_SQL = _BASE + f"""
+SELECT * FROM country_sentiment WHERE topic = (SELECT topic FROM current_topic) AND {PERIOD}"""
+
+FILTER_OPTIONS_SQL = with_ctes(TOPIC_ENTRIES) + """
+SELECT DISTINCT 'topic' AS variable, regexp_replace(topic, '^\\s+|\\s+$', '', 'g') AS value
+FROM topic_nodes WHERE version_id = (SELECT version_id FROM latest_version)
+UNION SELECT 'topic', 'other'
+UNION SELECT 'country', country FROM country_codes"""

@@ -44,3 +44,59 @@ def topic_sentiment_share_from_feed_job(spark: SparkSession, tables_dir: str) ->
     comments = enrich_comments(latest_feed_comments(spark, tables_dir), load_resources(spark, tables_dir),
                                key="id")
     return topic_sentiment_share(comments, current_dictionary(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what the jobs return (used by the tests)
+
+_PAIRS = """
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingest_timestamp DESC, uuid DESC) AS rn
+    FROM comment_history) WHERE rn = 1
+),
+lists AS (
+  SELECT id, api_timestamp,
+         list_filter(list_transform(string_split(coalesce(keywords, ''), ','),
+                                    lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))), lambda x: x <> '') AS ps
+  FROM latest
+),
+pairs AS (SELECT DISTINCT id, api_timestamp, unnest(ps) AS phrase FROM lists)"""
+
+HOT_TOPICS_SQL = "WITH " + _PAIRS.strip() + """,
+counts AS (
+  SELECT phrase, CAST(count(DISTINCT id) AS BIGINT) AS comment_count FROM pairs
+  WHERE api_timestamp > TIMESTAMPTZ '2026-03-01 00:00:00+00' AND api_timestamp < TIMESTAMPTZ '2026-03-31 00:00:00+00'
+    AND NOT regexp_matches(phrase, '\\s')
+  GROUP BY phrase
+)
+SELECT CAST(row_number() OVER (ORDER BY comment_count DESC, phrase ASC) AS INTEGER) AS rank,
+       upper(substr(phrase, 1, 1)) || lower(substr(phrase, 2)) AS topic, comment_count
+FROM counts ORDER BY comment_count DESC, phrase ASC LIMIT 5"""
+
+EXPAND_TOPIC_SQL = "WITH " + _PAIRS.strip() + """,
+seeds AS (
+  SELECT DISTINCT lower(regexp_replace(topic, '^\\s+|\\s+$', '', 'g')) AS seed FROM topic_requests
+  WHERE lower(regexp_replace(topic, '^\\s+|\\s+$', '', 'g')) <> ''
+),
+idp AS (SELECT DISTINCT id, phrase FROM pairs),
+about AS (
+  SELECT DISTINCT s.seed, p.id FROM seeds s JOIN idp p ON contains(' ' || p.phrase || ' ', ' ' || s.seed || ' ')
+),
+about_n AS (SELECT seed, count(*) AS n FROM about GROUP BY seed),
+having_n AS (SELECT phrase, count(*) AS n FROM idp GROUP BY phrase),
+both_n AS (
+  SELECT a.seed, p.phrase, count(*) AS n FROM about a JOIN idp p ON p.id = a.id
+  WHERE p.phrase <> a.seed GROUP BY ALL HAVING count(*) >= 3
+),
+scored AS (
+  SELECT b.seed, b.phrase, b.n / (a.n + h.n - b.n) AS score
+  FROM both_n b JOIN about_n a ON a.seed = b.seed JOIN having_n h ON h.phrase = b.phrase
+),
+ranked AS (
+  SELECT seed, phrase AS keyword, row_number() OVER (PARTITION BY seed ORDER BY score DESC, phrase ASC) + 1 AS rank,
+         score
+  FROM scored
+)
+SELECT seed, seed AS keyword, 1 AS rank, CAST(NULL AS DOUBLE) AS score FROM seeds
+UNION ALL SELECT seed, keyword, CAST(rank AS INTEGER), score FROM ranked WHERE rank <= 20"""

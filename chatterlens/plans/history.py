@@ -22,6 +22,7 @@ from chatterlens.plans.common import current_dictionary, relabelled_history
 from chatterlens.session import store_dir
 from chatterlens.sources.store import replace_table
 from chatterlens.sources.tables import read_table
+from chatterlens.plans.sql_parts import RELABELLED, TOPIC_ENTRIES, with_ctes
 
 SUMMARY_TABLES = ("country_sentiment", "country_sentiment_summary", "topic_comment_summary",
                   "topic_matched_keyword_summary")
@@ -74,7 +75,7 @@ def reclassify_history(spark: SparkSession, tables_dir: str, dictionary: DataFra
 
     Returns the labels ``(id, topic, matched_keyword)``.
     """
-    root = root or store_dir(spark)
+    root = root or store_dir(spark, tables_dir)
     rows = relabelled_history(spark, tables_dir, dictionary)
     rebuild_summaries(spark, rows, read_table(spark, tables_dir, "country_codes"), root)
     if version_id is not None:
@@ -115,7 +116,7 @@ def refresh_if_topics_changed(spark: SparkSession, tables_dir: str, root: str |
     each changed version runs :func:`reclassify_history` and is recorded
     only after its rebuild is written.
     """
-    root = root or store_dir(spark)
+    root = root or store_dir(spark, tables_dir)
     versions = read_table(spark, tables_dir, "topic_versions")
     changes = topic_changes(versions)
     done = applied_version(spark, root)
@@ -136,7 +137,7 @@ def refresh_if_topics_changed_job(spark: SparkSession, tables_dir: str) -> DataF
 def _summary_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     rows = relabelled_history(spark, tables_dir)
     df = summaries_of(rows, read_table(spark, tables_dir, "country_codes"))[name]
-    return replace_table(spark, df, f"{store_dir(spark)}/{name}")
+    return replace_table(spark, df, f"{store_dir(spark, tables_dir)}/{name}")
 
 
 def country_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,3 +171,66 @@ def keyword_frequency_daily_job(spark: SparkSession, tables_dir: str) -> DataFra
     per_second = topic_keyword_summary(relabelled_history(spark, tables_dir))
     return per_second.groupBy("topic", "matched_keyword", utc_day(F.col("api_timestamp")).alias("day")) \
         .agg(F.sum("comment_count").alias("frequency"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what the jobs return (used by the tests)
+
+_BASE = with_ctes(TOPIC_ENTRIES, RELABELLED)
+
+RECLASSIFY_HISTORY_SQL = _BASE + "\nSELECT id, topic, matched_keyword FROM relabelled"
+
+COUNTRY_SENTIMENT_SQL = _BASE + "\nSELECT * FROM country_sentiment"
+
+COUNTRY_SENTIMENT_SUMMARY_SQL = _BASE + "\nSELECT * FROM country_summary"
+
+TOPIC_COMMENT_SUMMARY_SQL = _BASE + """
+SELECT topic, coalesce(matched_keyword, 'unknown') AS matched_keyword, api_timestamp,
+       CAST(count(*) AS BIGINT) AS comment_count
+FROM relabelled GROUP BY ALL"""
+
+TOPIC_KEYWORD_SUMMARY_SQL = _BASE + "\nSELECT * FROM keyword_summary"
+
+COUNTRY_SENTIMENT_DAILY_SQL = _BASE + """
+SELECT country, topic, CAST(timezone('UTC', api_timestamp) AS DATE) AS day,
+    CAST(count(*) FILTER (WHERE CAST(sentiment_score AS DOUBLE) >= 0.05) AS BIGINT) AS positive_count,
+    CAST(count(*) FILTER (WHERE CAST(sentiment_score AS DOUBLE) <= -0.05) AS BIGINT) AS negative_count,
+    CAST(count(*) FILTER (WHERE CAST(sentiment_score AS DOUBLE) > -0.05
+                          AND CAST(sentiment_score AS DOUBLE) < 0.05) AS BIGINT) AS neutral_count,
+    avg(CAST(sentiment_score AS DOUBLE)) AS sentiment_score_avg
+FROM relabelled GROUP BY ALL"""
+
+COUNTRY_SENTIMENT_BY_SLOT_SQL = _BASE + """
+SELECT country, topic,
+    to_timestamp(CAST(CAST(CAST(epoch(api_timestamp) AS DOUBLE) AS FLOAT) AS DOUBLE)) AS slot_time,
+    CAST(count(*) FILTER (WHERE CAST(sentiment_score AS DOUBLE) >= 0.05) AS BIGINT) AS positive_count,
+    CAST(count(*) FILTER (WHERE CAST(sentiment_score AS DOUBLE) <= -0.05) AS BIGINT) AS negative_count,
+    CAST(count(*) FILTER (WHERE CAST(sentiment_score AS DOUBLE) > -0.05
+                          AND CAST(sentiment_score AS DOUBLE) < 0.05) AS BIGINT) AS neutral_count,
+    avg(CAST(sentiment_score AS DOUBLE)) AS sentiment_score_avg
+FROM relabelled GROUP BY ALL"""
+
+KEYWORD_FREQUENCY_DAILY_SQL = _BASE + """
+SELECT topic, matched_keyword, CAST(timezone('UTC', api_timestamp) AS DATE) AS day,
+       CAST(sum(comment_count) AS BIGINT) AS frequency
+FROM keyword_summary GROUP BY ALL"""
+
+REFRESH_IF_TOPICS_CHANGED_SQL = with_ctes(TOPIC_ENTRIES) + """,
+content AS (
+  SELECT v.version_id,
+    coalesce((SELECT string_agg(keyword || chr(31) || topic, chr(30) ORDER BY keyword)
+              FROM versioned_dictionary d WHERE d.version_id = v.version_id), '') AS mapping,
+    coalesce((SELECT string_agg(DISTINCT topic, chr(30) ORDER BY topic)
+              FROM topic_nodes n WHERE n.version_id = v.version_id), '') AS names,
+    (SELECT topic FROM topic_nodes n WHERE n.version_id = v.version_id ORDER BY topic_pos LIMIT 1) AS first_name
+  FROM topic_versions v
+),
+ordered AS (
+  SELECT *, lag(mapping) OVER w AS pm, lag(names) OVER w AS pn, lag(first_name) OVER w AS pf,
+         lag(version_id) OVER w AS pv
+  FROM content WINDOW w AS (ORDER BY version_id)
+)
+SELECT version_id,
+       pv IS NULL OR mapping <> pm OR names <> pn AS changed,
+       pv IS NULL OR first_name IS DISTINCT FROM pf AS name_changed
+FROM ordered"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -57,11 +58,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def store_dir(spark: SparkSession) -> str:
-    """The folder of tables kept for the life of this application.
+def store_dir(spark: SparkSession, scope: str) -> str:
+    """The folder of tables kept for ``scope`` (an input folder) in this application.
 
     Jobs that replace a table (summaries, comments) write under it, so a
-    second run in the same application overwrites the first.
+    second run on the same input overwrites the first, while runs on other
+    inputs keep their own tables.
     """
     app = spark.sparkContext.applicationId
-    return f"{shared_dir(spark)}/store-{app}"
+    tag = hashlib.sha1(scope.encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/store-{app}/{tag}"
