@@ -47,10 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
         return base.rstrip("/")
     if not sc.master.startswith("local"):
         raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
-    base = tempfile.mkdtemp(prefix="chatterlens-")
-    sc.setCheckpointDir(base)
-    spark.conf.set("spark.checkpoint.dir", base)
-    return base
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="chatterlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
