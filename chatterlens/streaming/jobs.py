@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import event_time
 from chatterlens.operators.ingest import parse_comments
+from chatterlens.plans.sql_parts import GOOD_MESSAGES, with_ctes
 from chatterlens.session import store_dir
 from chatterlens.sources.tables import load_resources, read_table, table_path
 from chatterlens.streaming.live import (FINITE, SUMMARY_TRIGGER, LiveTables, comments_table, late_messages, read_feed_stream,
@@ -134,3 +135,27 @@ def stream_late_comment_audit_job(spark: SparkSession, tables_dir: str) -> DataF
         "msg_offset", "id", event_time("timestamp").alias("api_timestamp"), "published_at")
     return late_messages(good).select("msg_offset", "id", "api_timestamp", "published_at",
                                       F.col("behind_seconds").cast("bigint"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what the jobs return (used by the tests)
+
+_GOOD = with_ctes(GOOD_MESSAGES)
+
+STREAM_QUARANTINE_BAD_MESSAGES_SQL = _GOOD + """
+SELECT c.msg_offset, c.published_at, m.value
+FROM checked c JOIN comment_messages m USING (msg_offset) WHERE NOT c.good"""
+
+STREAM_DEDUPE_COMMENTS_SQL = _GOOD + """
+SELECT id, min(msg_offset) AS msg_offset, arg_min(to_timestamp(floor("timestamp")), msg_offset) AS api_timestamp
+FROM good GROUP BY id"""
+
+STREAM_LATE_COMMENT_AUDIT_SQL = _GOOD + """,
+timed AS (
+  SELECT msg_offset, id, to_timestamp(floor("timestamp")) AS api_timestamp, published_at,
+         CAST(floor("timestamp") AS BIGINT) AS t,
+         max(CAST(floor("timestamp") AS BIGINT)) OVER (ORDER BY msg_offset
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM good
+)
+SELECT msg_offset, id, api_timestamp, published_at, high - t AS behind_seconds FROM timed WHERE high - t > 60"""
