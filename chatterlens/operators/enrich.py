@@ -3,13 +3,15 @@
 All text work is keyed by one unique row key.  The input is hash
 partitioned on that key once; the sentiment windows, the phrase windows and
 aggregates, and the joins that put the results back on the rows are all
-keyed by it first, so they run on that one partitioning without another
-exchange of the comment rows.
+keyed by it first.  :func:`enrich_into` persists that partitioned copy while
+it writes the result, so every branch reads it: the feed is parsed once and
+shuffled once, and a lost executor only recomputes its own cached blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import event_time, row_id
@@ -38,10 +40,28 @@ def enrich_comments(comments: DataFrame, res: Resources, key: str = "msg_offset"
     ``sentiment_score``, ``keywords``, ``country`` and, if asked, the stable
     ``uuid`` row id; drops the raw ``timestamp``.  ``key`` must be unique.
     """
-    staged = comments.repartition(key)
+    return _enriched(comments.repartition(key), res, key, with_row_id)
+
+
+def _enriched(staged: DataFrame, res: Resources, key: str, with_row_id: bool) -> DataFrame:
     enriched = enrich_text(staged, res, key)
     enriched = classify_country(enriched, res.communities, "subreddit")
     enriched = enriched.withColumn("api_timestamp", event_time("timestamp")).drop("timestamp")
     if with_row_id:
         enriched = enriched.withColumn("uuid", row_id("id"))
     return enriched
+
+
+def enrich_into(spark: SparkSession, comments: DataFrame, res: Resources, path: str, key: str = "msg_offset",
+                with_row_id: bool = False, mode: str = "overwrite") -> DataFrame:
+    """Enrich ``comments`` into the Parquet table at ``path`` and return a reader of it.
+
+    The key-partitioned input is persisted (memory, then disk) for the
+    duration of the write and released afterwards.
+    """
+    staged = comments.repartition(key).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _enriched(staged, res, key, with_row_id).write.mode(mode).parquet(path)
+    finally:
+        staged.unpersist()
+    return spark.read.parquet(path)

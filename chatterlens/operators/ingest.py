@@ -30,52 +30,69 @@ WIRE_SCHEMA = ", ".join(f"{n} {t}" for n, t in WIRE_FIELDS)
 PUBLISHED_FIELDS = ["id", "author", "body", "subreddit", "upvotes", "downvotes",
                     "over_18", "timestamp", "permalink"]
 
-_V = "__v"
 
-
-def _field_type(field: str) -> Column:
+def _field_type(v: Column, field: str) -> Column:
     """The JSON type of one top-level field: NULL when absent, VOID for null."""
-    return F.expr(f"schema_of_variant(variant_get({_V}, '$.{field}', 'variant'))")
+    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 
 
-def _type_ok(field: str, declared: str) -> Column:
-    t = _field_type(field)
+def _type_ok(v: Column, field: str, declared: str) -> Column:
+    t = _field_type(v, field)
     absent_or_null = t.isNull() | (t == "VOID")
     if declared == "string":
         return absent_or_null | (t == "STRING")
     if declared == "boolean":
         return absent_or_null | (t == "BOOLEAN")
     if declared == "int":
-        value = F.expr(f"try_variant_get({_V}, '$.{field}', 'bigint')")
+        value = F.try_variant_get(v, f"$.{field}", "bigint")
         return absent_or_null | ((t == "BIGINT") & value.between(-(2 ** 31), 2 ** 31 - 1))
     if declared == "double":
         return absent_or_null | t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
     raise ValueError(declared)
 
 
-def with_validity(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``__v`` (the parsed variant) and ``is_bad`` to feed messages."""
-    text = F.expr(f"make_valid_utf8(cast({value_col} as string))") \
-        if dict(messages.dtypes)[value_col] == "binary" else F.col(value_col)
-    parsed = messages.withColumn("__text", text).withColumn(_V, F.expr("try_parse_json(__text)"))
-    good = F.coalesce(F.expr(f"schema_of_variant({_V})").startswith("OBJECT<"), F.lit(False))
+def _checked(v: Column) -> Column:
+    """``struct(good, <wire fields>)`` of one parsed message."""
+    good = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     for field in ("id", "timestamp"):
-        t = _field_type(field)
+        t = _field_type(v, field)
         good = good & t.isNotNull() & (t != "VOID")
     for field, declared in WIRE_FIELDS:
-        good = good & _type_ok(field, declared)
-    return parsed.drop("__text").withColumn("is_bad", ~good)
+        good = good & _type_ok(v, field, declared)
+    good = F.coalesce(good, F.lit(False))
+    return F.struct(good.alias("__good"),
+                    *[F.try_variant_get(v, f"$.{n}", t).alias(n) for n, t in WIRE_FIELDS])
+
 
+def message_text(messages: DataFrame, value_col: str = "value") -> Column:
+    """The message value as text; bytes that are not UTF-8 become U+FFFD."""
+    if dict(messages.dtypes)[value_col] == "binary":
+        return F.expr(f"make_valid_utf8(cast({value_col} as string))")
+    return F.col(value_col)
 
-def _wire_columns() -> list[Column]:
-    return [F.expr(f"variant_get({_V}, '$.{n}', '{t}')").alias(n) for n, t in WIRE_FIELDS]
+
+def with_checked(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """The message columns plus ``__good`` and the ten typed wire fields.
+
+    The value is parsed once, in a projection; the type checks and field
+    extraction read that one parse inside a single generator row, so a
+    filter on the result stays above it instead of being pushed down with a
+    copy of the parse for every check.
+    """
+    parsed = messages.withColumn("__v", F.try_parse_json(message_text(messages, value_col)))
+    return parsed.select(*messages.columns, F.inline(F.array(_checked(F.col("__v")))))
 
 
 def parse_comments(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset", "published_at"),
                    value_col: str = "value") -> DataFrame:
     """Good messages, flattened to the ten wire fields (text kept exactly)."""
-    flagged = with_validity(messages, value_col)
-    return flagged.filter(~F.col("is_bad")).select(*[F.col(k) for k in keep], *_wire_columns())
+    checked = with_checked(messages, value_col)
+    return checked.filter(F.col("__good")).select(*keep, *[n for n, _ in WIRE_FIELDS])
+
+
+def flag_bad_records(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Every message with all its columns plus ``is_bad``."""
+    return with_checked(messages, value_col).select(*messages.columns, (~F.col("__good")).alias("is_bad"))
 
 
 def split_bad_records(messages: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
@@ -84,19 +101,12 @@ def split_bad_records(messages: DataFrame, value_col: str = "value") -> tuple[Da
     The good side is parsed like :func:`parse_comments`; the bad side keeps
     the message columns unchanged for a quarantine table.
     """
-    flagged = with_validity(messages, value_col)
-    msg_cols = [c for c in messages.columns]
-    good = flagged.filter(~F.col("is_bad")).select(
-        *[F.col(c) for c in msg_cols if c != value_col], *_wire_columns())
-    bad = flagged.filter(F.col("is_bad")).select(*msg_cols)
+    keep = tuple(c for c in messages.columns if c != value_col)
+    good = parse_comments(messages, keep, value_col)
+    bad = flag_bad_records(messages, value_col).filter(F.col("is_bad")).drop("is_bad")
     return good, bad
 
 
-def flag_bad_records(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Every message with all its columns plus ``is_bad``."""
-    return with_validity(messages, value_col).drop(_V)
-
-
 # ---------------------------------------------------------------------------
 # Fetched API records
 

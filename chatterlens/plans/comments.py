@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import classify_sentiment, event_time, join_keywords, row_id, split_keywords
-from chatterlens.operators.enrich import enrich_comments, enrich_text
+from chatterlens.operators.enrich import enrich_into, enrich_text
 from chatterlens.operators.geo import classify_country
 from chatterlens.operators.history import (comments_by_reference_key, latest_comment_versions,
                                            merge_feed_into_history)
@@ -53,7 +53,8 @@ def comment_row_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every good feed message enriched as the live job enriches it."""
-    enriched = enrich_comments(feed_comments(spark, tables_dir), load_resources(spark, tables_dir))
+    enriched = enrich_into(spark, feed_comments(spark, tables_dir), load_resources(spark, tables_dir),
+                           f"{store_dir(spark, tables_dir)}/enriched_feed")
     return enriched.select("msg_offset", "id", "api_timestamp", "sentiment_score", "keywords", "country")
 
 

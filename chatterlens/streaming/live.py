@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from typing import Callable
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,11 +98,15 @@ def land_batch(batch: DataFrame, batch_id: int, res: Resources, versions_reader:
     try:
         flagged.filter("is_bad").drop("is_bad").write.mode("overwrite") \
             .parquet(f"{tables.table('quarantine')}/batch={batch_id}")
-        good = parse_comments(flagged.drop("is_bad"))
-        enriched = enrich_comments(good, res, key="msg_offset", with_row_id=True)
-        labelled = label_live(enriched, versions_reader())
-        out = labelled.withColumn("ingest_timestamp", F.current_timestamp()).select(*LANDED_COLUMNS)
-        out.write.mode("overwrite").parquet(f"{tables.table('landed')}/batch={batch_id}")
+        good = parse_comments(flagged.filter(~F.col("is_bad")).drop("is_bad")).repartition("msg_offset") \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            enriched = enrich_comments(good, res, key="msg_offset", with_row_id=True)
+            labelled = label_live(enriched, versions_reader())
+            out = labelled.withColumn("ingest_timestamp", F.current_timestamp()).select(*LANDED_COLUMNS)
+            out.write.mode("overwrite").parquet(f"{tables.table('landed')}/batch={batch_id}")
+        finally:
+            good.unpersist()
     finally:
         flagged.unpersist()
 
