@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from chatterlens.functions.columns import count_class
+from chatterlens.operators.history import latest_comment_versions
 from chatterlens.operators.summaries import (country_sentiment, country_sentiment_summary, float32_slot,
                                              topic_comment_summary, topic_keyword_summary, utc_day)
 from chatterlens.operators.topics import dictionary_by_version, topic_content
@@ -234,3 +236,29 @@ SELECT version_id,
        pv IS NULL OR mapping <> pm OR names <> pn AS changed,
        pv IS NULL OR first_name IS DISTINCT FROM pf AS name_changed
 FROM ordered"""
+
+
+def community_sentiment_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily class counts and mean stored score per community (lower-cased).
+
+    Communities without a country stay apart here, where the country
+    summaries fold them into Unknown.
+    """
+    latest = latest_comment_versions(read_table(spark, tables_dir, "comment_history"))
+    rows = latest.select(F.lower("subreddit").alias("community"), "sentiment_score",
+                         utc_day(F.col("api_timestamp")).alias("day"))
+    return rows.groupBy("community", "day").agg(
+        count_class("sentiment_score", "positive").alias("positive_count"),
+        count_class("sentiment_score", "negative").alias("negative_count"),
+        count_class("sentiment_score", "neutral").alias("neutral_count"),
+        F.avg(F.col("sentiment_score").cast("double")).alias("sentiment_score_avg"))
+
+
+COMMUNITY_SENTIMENT_DAILY_SQL = _BASE + """
+SELECT lower(subreddit) AS community, CAST(timezone('UTC', api_timestamp) AS DATE) AS day,
+    CAST(count(*) FILTER (WHERE CAST(sentiment_score AS DOUBLE) >= 0.05) AS BIGINT) AS positive_count,
+    CAST(count(*) FILTER (WHERE CAST(sentiment_score AS DOUBLE) <= -0.05) AS BIGINT) AS negative_count,
+    CAST(count(*) FILTER (WHERE CAST(sentiment_score AS DOUBLE) > -0.05
+                          AND CAST(sentiment_score AS DOUBLE) < 0.05) AS BIGINT) AS neutral_count,
+    avg(CAST(sentiment_score AS DOUBLE)) AS sentiment_score_avg
+FROM latest GROUP BY ALL"""
