@@ -89,6 +89,7 @@ def run_live_jobs(spark: SparkSession, tables_dir: str, feed: DataFrame, tables:
     Returns when any query stops (a failure is raised) or after
     ``timeout`` seconds; the others are then stopped.
     """
+    spark.streams.resetTerminated()
     queries = [start_comment_sink(feed, load_resources(spark, tables_dir), versions_reader(spark, tables_dir),
                                   tables, sink_trigger or {}),
                start_dedupe(spark, tables, sink_trigger or {})]
