@@ -130,3 +130,12 @@ def test_phrase_list_round_trip(spark):
     out = df.select(split_keywords("k").alias("l")).select("l", join_keywords("l").alias("j")).collect()
     assert [list(r.l) for r in out] == [["solar power", "wind"], [], ["a", "a"]]
     assert [r.j for r in out] == ["solar power,wind", None, "a,a"]
+
+
+def test_joined_stop_list_path_gives_the_same_phrases(spark):
+    d = data_dir("odd")
+    bodies = read_table(spark, d, "comment_history").dropDuplicates(["uuid"]).select("uuid", "body")
+    stops = read_table(spark, d, "stop_words")
+    inline = {r.uuid: r.keywords for r in extract_keywords(bodies, stops, "uuid").collect()}
+    joined = {r.uuid: r.keywords for r in extract_keywords(bodies, stops, "uuid", inline_max=1).collect()}
+    assert inline == joined
