@@ -13,23 +13,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.operators.summaries import (country_sentiment, country_sentiment_summary,
-                                             topic_keyword_summary)
 from chatterlens.operators.topics import OTHER_TOPIC, latest_version, topic_names
-from chatterlens.plans.common import current_topic, default_period, relabelled_history
-from chatterlens.sources.tables import read_table
+from chatterlens.plans.common import current_topic, default_period
+from chatterlens.plans.history import current_summaries
 from chatterlens.plans.sql_parts import PERIOD, RELABELLED, TOPIC_ENTRIES, with_ctes
+from chatterlens.sources.tables import read_table
 
 DEFAULT_COUNTRY = "Australia"
 
 
 def slice_summary(summary: DataFrame, topic: str, start: str, end: str, country: str | None = None,
                   time_col: str = "api_timestamp") -> DataFrame:
-    """Rows of ``summary`` for ``topic`` (and ``country``) with start < time < end."""
+    """Rows of ``summary`` for ``topic`` (and ``country``) with start < time < end.
+
+    A stored summary partitioned by ``day`` also gets the matching day
+    range, so only the period's partitions are read; the column is dropped.
+    """
     t = F.col(time_col)
-    cond = (F.col("topic") == F.lit(topic)) & (t > F.to_timestamp(F.lit(start))) & (t < F.to_timestamp(F.lit(end)))
+    lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
+    cond = (F.col("topic") == F.lit(topic)) & (t > lo) & (t < hi)
     if country is not None:
         cond = cond & (F.col("country") == F.lit(country))
+    if "day" in summary.columns:
+        cond = cond & (F.col("day") >= F.to_date(lo)) & (F.col("day") <= F.to_date(hi))
+        return summary.filter(cond).drop("day")
     return summary.filter(cond)
 
 
@@ -96,53 +103,64 @@ def filter_options(versions: DataFrame, country_codes: DataFrame) -> DataFrame:
 
 
 class _Panel:
+    """The stored summaries and the dashboard's default parameters."""
+
     def __init__(self, spark: SparkSession, tables_dir: str):
-        self.rows = relabelled_history(spark, tables_dir)
+        self.tables = current_summaries(spark, tables_dir)
         self.topic = current_topic(spark, tables_dir)
-        self.start, self.end = default_period(self.rows)
-        self.codes = read_table(spark, tables_dir, "country_codes")
+        self.start, self.end = default_period(self.tables["country_sentiment"])
+
+    @property
+    def per_country(self) -> DataFrame:
+        return self.tables["country_sentiment"]
+
+    @property
+    def summary(self) -> DataFrame:
+        return self.tables["country_sentiment_summary"]
+
+    @property
+    def keywords(self) -> DataFrame:
+        return self.tables["topic_matched_keyword_summary"]
 
 
 def keyword_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _Panel(spark, tables_dir)
-    return keyword_frequency(topic_keyword_summary(p.rows), p.topic, DEFAULT_COUNTRY, p.start, p.end)
+    return keyword_frequency(p.keywords, p.topic, DEFAULT_COUNTRY, p.start, p.end)
 
 
 def sentiment_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _Panel(spark, tables_dir)
-    return sentiment_share(country_sentiment(p.rows), p.topic, p.start, p.end, DEFAULT_COUNTRY)
+    return sentiment_share(p.per_country, p.topic, p.start, p.end, DEFAULT_COUNTRY)
 
 
 def sentiment_share_all_countries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _Panel(spark, tables_dir)
-    return sentiment_share(country_sentiment(p.rows), p.topic, p.start, p.end)
+    return sentiment_share(p.per_country, p.topic, p.start, p.end)
 
 
 def positive_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _Panel(spark, tables_dir)
-    return positive_by_country(country_sentiment_summary(country_sentiment(p.rows), p.codes),
-                               p.topic, p.start, p.end)
+    return positive_by_country(p.summary, p.topic, p.start, p.end)
 
 
 def negative_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _Panel(spark, tables_dir)
-    return negative_by_country(country_sentiment_summary(country_sentiment(p.rows), p.codes),
-                               p.topic, p.start, p.end)
+    return negative_by_country(p.summary, p.topic, p.start, p.end)
 
 
 def sentiment_count_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _Panel(spark, tables_dir)
-    return sentiment_count_series(country_sentiment(p.rows), p.topic, DEFAULT_COUNTRY, p.start, p.end)
+    return sentiment_count_series(p.per_country, p.topic, DEFAULT_COUNTRY, p.start, p.end)
 
 
 def sentiment_score_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _Panel(spark, tables_dir)
-    return sentiment_score_series(country_sentiment(p.rows), p.topic, DEFAULT_COUNTRY, p.start, p.end)
+    return sentiment_score_series(p.per_country, p.topic, DEFAULT_COUNTRY, p.start, p.end)
 
 
 def slice_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _Panel(spark, tables_dir)
-    return slice_summary(country_sentiment(p.rows), p.topic, p.start, p.end)
+    return slice_summary(p.per_country, p.topic, p.start, p.end)
 
 
 def filter_options_job(spark: SparkSession, tables_dir: str) -> DataFrame:

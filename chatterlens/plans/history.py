@@ -26,6 +26,9 @@ from chatterlens.sources.store import replace_table
 from chatterlens.sources.tables import read_table
 from chatterlens.plans.sql_parts import RELABELLED, TOPIC_ENTRIES, with_ctes
 
+# Partition column of the stored summaries.
+DAY_PARTITION = "day"
+
 SUMMARY_TABLES = ("country_sentiment", "country_sentiment_summary", "topic_comment_summary",
                   "topic_matched_keyword_summary")
 
@@ -46,17 +49,35 @@ def rebuild_summaries(spark: SparkSession, rows: DataFrame, country_codes: DataF
     """Replace the four summary tables under ``root`` with those of ``rows``.
 
     The labelled rows are persisted once (memory, spilling to disk) for the
-    four aggregates.
+    four aggregates.  Tables are partitioned by UTC day, so a dashboard
+    period prunes partitions at the scan.
     """
     rows = rows.select("id", "country", "topic", "matched_keyword", "sentiment_score", "api_timestamp") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return {name: replace_table(spark, df, f"{root}/{name}")
-                for name, df in summaries_of(rows, country_codes).items()}
+        out = {}
+        for name, df in summaries_of(rows, country_codes).items():
+            dated = df.withColumn(DAY_PARTITION, utc_day(F.col("api_timestamp")))
+            out[name] = replace_table(spark, dated, f"{root}/{name}", [DAY_PARTITION]).drop(DAY_PARTITION)
+        return out
     finally:
         rows.unpersist()
 
 
+def stored_summaries(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four stored summary tables, with their ``day`` partition column."""
+    return {name: spark.read.parquet(f"{root}/{name}") for name in SUMMARY_TABLES}
+
+
+def current_summaries(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The stored summaries, rebuilt first unless they carry the latest dictionary."""
+    root = store_dir(spark, tables_dir)
+    latest = read_table(spark, tables_dir, "topic_versions").agg(F.max("version_id")).first()[0]
+    if applied_version(spark, root) != latest:
+        reclassify_history(spark, tables_dir, current_dictionary(spark, tables_dir), latest, root)
+    return stored_summaries(spark, root)
+
+
 def record_applied(spark: SparkSession, root: str, version_id) -> None:
     """Remember the applied dictionary version (after the rebuild succeeded)."""
     spark.createDataFrame([(version_id,)], "version_id bigint").write.mode("overwrite") \
@@ -139,7 +160,9 @@ def refresh_if_topics_changed_job(spark: SparkSession, tables_dir: str) -> DataF
 def _summary_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     rows = relabelled_history(spark, tables_dir)
     df = summaries_of(rows, read_table(spark, tables_dir, "country_codes"))[name]
-    return replace_table(spark, df, f"{store_dir(spark, tables_dir)}/{name}")
+    dated = df.withColumn(DAY_PARTITION, utc_day(F.col("api_timestamp")))
+    return replace_table(spark, dated, f"{store_dir(spark, tables_dir)}/{name}", [DAY_PARTITION]) \
+        .drop(DAY_PARTITION)
 
 
 def country_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
