@@ -81,3 +81,21 @@ def initcap_first(word: Column | str) -> Column:
     """First character upper-cased, the rest lower-cased."""
     w = col_of(word)
     return F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30)))
+
+
+def with_row_id(df, id_col: str = "id", out: str = "uuid", deterministic: bool = True):
+    """Add a row id: the stable MD5 form of ``id_col`` by default, a random UUID if asked.
+
+    Random ids change when a batch is replayed; stable ones do not.
+    """
+    return df.withColumn(out, row_id(id_col) if deterministic else F.expr("uuid()"))
+
+
+def with_ingest_time(df, at=None, out: str = "ingest_timestamp"):
+    """Stamp rows with the processing time, or with the fixed time ``at``."""
+    return df.withColumn(out, F.current_timestamp() if at is None else F.to_timestamp(F.lit(at)))
+
+
+def with_event_time(df, epoch_col: str = "timestamp", precision: str = "exact", out: str = "api_timestamp"):
+    """Replace the epoch seconds column by the event timestamp (see :func:`event_time`)."""
+    return df.withColumn(out, event_time(epoch_col, precision)).drop(epoch_col)

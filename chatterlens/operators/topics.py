@@ -21,9 +21,10 @@ OTHER_TOPIC = "other"
 TOPIC_JSON_SCHEMA = "map<string,array<string>>"
 
 # Up to this many keywords, labels are computed inside each comment row
-# with the dictionary as a map value; beyond it, phrases are exploded and
-# joined to the dictionary.
-INLINE_DICTIONARY_MAX = 5000
+# with the dictionary as a map value (a map lookup scans its keys, so the
+# bound stays small); beyond it, phrases are exploded and joined to the
+# dictionary.
+INLINE_DICTIONARY_MAX = 1000
 
 
 def read_topics(versions: DataFrame, json_col: str = "topic_json", id_col: str = "version_id") -> DataFrame:
@@ -63,9 +64,19 @@ def dictionary_by_version(versions: DataFrame, id_col: str = "version_id") -> Da
         .select(id_col, F.col("__key").alias("keyword"), "topic")
 
 
-def topic_dictionary(versions: DataFrame, id_col: str = "version_id") -> DataFrame:
-    """``(keyword, topic)`` of the current (latest) dictionary."""
-    return dictionary_by_version(latest_version(versions, id_col), id_col).drop(id_col)
+def topic_dictionary(versions: DataFrame, id_col: str = "version_id", collapse_to_first: bool = False) -> DataFrame:
+    """``(keyword, topic)`` of the current (latest) dictionary.
+
+    ``collapse_to_first=True`` names every keyword after the dictionary's
+    first topic, as a relabelling that only knows one topic name does.
+    """
+    current = latest_version(versions, id_col)
+    dictionary = dictionary_by_version(current, id_col)
+    if collapse_to_first:
+        first = topic_names(current, id_col=id_col).filter(F.col("topic_pos") == 0) \
+            .select(id_col, F.col("topic").alias("__first"))
+        dictionary = dictionary.join(first, id_col).select(id_col, "keyword", F.col("__first").alias("topic"))
+    return dictionary.drop(id_col)
 
 
 def define_topics(requests: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -59,3 +60,9 @@ def load_resources(spark: SparkSession, tables_dir: str) -> Resources:
         communities=read_table(spark, tables_dir, "communities"),
         country_codes=read_table(spark, tables_dir, "country_codes"),
     )
+
+
+def read_topic_file(spark: SparkSession, path: str, version_id: int = 0) -> DataFrame:
+    """A saved topic file (JSON ``{topic: [keyword, ...]}``) as one ``topic_versions`` row."""
+    text = spark.read.text(path, wholetext=True)
+    return text.select(F.lit(version_id).cast("bigint").alias("version_id"), F.col("value").alias("topic_json"))

@@ -139,3 +139,26 @@ def test_joined_stop_list_path_gives_the_same_phrases(spark):
     inline = {r.uuid: r.keywords for r in extract_keywords(bodies, stops, "uuid").collect()}
     joined = {r.uuid: r.keywords for r in extract_keywords(bodies, stops, "uuid", inline_max=1).collect()}
     assert inline == joined
+
+
+def test_collapsed_dictionary_uses_the_first_topic_name(spark):
+    versions = spark.createDataFrame([(1, '{"a": ["x"], "b": ["y"]}')], "version_id bigint, topic_json string")
+    got = sorted(tuple(r) for r in topic_dictionary(versions, collapse_to_first=True).collect())
+    assert got == [("x", "a"), ("y", "a")]
+
+
+def test_topic_file_round_trip(spark, tmp_path):
+    from chatterlens.sources.tables import read_topic_file
+    path = tmp_path / "topics.json"
+    path.write_text('{\n  "energy": ["power", " cheap"]\n}\n')
+    got = sorted(tuple(r) for r in topic_dictionary(read_topic_file(spark, str(path))).collect())
+    assert got == [("cheap", "energy"), ("power", "energy")]
+
+
+def test_row_and_ingest_time_helpers(spark):
+    from chatterlens.functions.columns import with_event_time, with_ingest_time, with_row_id
+    df = spark.createDataFrame([("a", 1704067263.0)], "id string, timestamp double")
+    out = with_ingest_time(with_event_time(with_row_id(df)), at="2026-01-01 00:00:00").first()
+    assert out.uuid == "0cc175b9-c0f1-b6a8-31c3-99e269772661"
+    assert str(out.api_timestamp) == "2024-01-01 00:01:03" and str(out.ingest_timestamp) == "2026-01-01 00:00:00"
+    assert with_row_id(df, deterministic=False).first().uuid != out.uuid
