@@ -64,3 +64,36 @@ def test_live_summaries_equal_batch_on_time_input(spark, tmp_path):
     kcols = ["topic", "country", "matched_keyword", "api_timestamp", "comment_count"]
     assert _rows(got["topic_matched_keyword_summary"].filter(real), kcols) == \
         _rows(topic_keyword_summary(labelled), kcols)
+
+
+def _dictionary_of(topic_json):
+    import json
+    out = {}
+    for topic, keywords in json.loads(topic_json).items():
+        for k in keywords:
+            key = k.strip().lower()
+            if key:
+                out[key] = topic
+    return out
+
+
+def test_labels_use_the_dictionary_in_force_when_published(spark):
+    import brute_force as bf
+    d = data_dir("odd")
+    got = {r.msg_offset: (r.version_id, r.topic, r.matched_keyword)
+           for r in jobs.stream_label_topics_current_dictionary_job(spark, d).collect()}
+    versions = sorted((r.saved_at, r.version_id, r.topic_json)
+                      for r in read_table(spark, d, "topic_versions").collect())
+    stops = {r.word for r in read_table(spark, d, "stop_words").collect()}
+    good = parse_comments(read_table(spark, d, "comment_messages")).collect()
+    assert len(got) == len(good)
+    seen_versions = set()
+    for m in good:
+        in_force = [v for v in versions if v[0] <= m.published_at]
+        vid, dictionary = (in_force[-1][1], _dictionary_of(in_force[-1][2])) if in_force else (None, {})
+        phrases = (bf.keywords(m.body, stops) or "").split(",") if m.body else []
+        hits = [(dictionary[p], p) for p in phrases if p in dictionary]
+        want = (vid, ",".join(t for t, _ in hits) if hits else "other", ",".join(p for _, p in hits) or None)
+        assert got[m.msg_offset] == want, m.msg_offset
+        seen_versions.add(vid)
+    assert len(seen_versions) > 1
