@@ -53,14 +53,20 @@ def _enriched(staged: DataFrame, res: Resources, key: str, with_row_id: bool) ->
 
 
 def enrich_into(spark: SparkSession, comments: DataFrame, res: Resources, path: str, key: str = "msg_offset",
-                with_row_id: bool = False, mode: str = "overwrite") -> DataFrame:
+                with_row_id: bool = False, mode: str = "overwrite", partitioned: bool = False) -> DataFrame:
     """Enrich ``comments`` into the Parquet table at ``path`` and return a reader of it.
 
     The key-partitioned input is persisted (memory, then disk) for the
-    duration of the write and released afterwards.
+    duration of the write and released afterwards.  ``partitioned=True``
+    says the input is already hash partitioned by ``key`` (for instance,
+    raw messages repartitioned before parsing, so the parse runs on every
+    partition), and no second shuffle is added.
     """
-    staged = comments.repartition(key).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = (comments if partitioned else comments.repartition(key)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Fill the cache first: the branches below would otherwise each
+        # compute it when they start side by side.
+        staged.count()
         _enriched(staged, res, key, with_row_id).write.mode(mode).parquet(path)
     finally:
         staged.unpersist()

@@ -10,7 +10,7 @@ from chatterlens.operators.enrich import enrich_into, enrich_text
 from chatterlens.operators.geo import classify_country
 from chatterlens.operators.history import (comments_by_reference_key, latest_comment_versions,
                                            merge_feed_into_history)
-from chatterlens.operators.ingest import flag_bad_records
+from chatterlens.operators.ingest import flag_bad_records, parse_comments
 from chatterlens.operators.keywords import extract_keywords
 from chatterlens.operators.sentiment import score_sentiment
 from chatterlens.operators.topics import assign_topic_first, assign_topics_all
@@ -53,8 +53,9 @@ def comment_row_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every good feed message enriched as the live job enriches it."""
-    enriched = enrich_into(spark, feed_comments(spark, tables_dir), load_resources(spark, tables_dir),
-                           f"{store_dir(spark, tables_dir)}/enriched_feed")
+    messages = read_table(spark, tables_dir, "comment_messages").repartition("msg_offset")
+    enriched = enrich_into(spark, parse_comments(messages), load_resources(spark, tables_dir),
+                           f"{store_dir(spark, tables_dir)}/enriched_feed", partitioned=True)
     return enriched.select("msg_offset", "id", "api_timestamp", "sentiment_score", "keywords", "country")
 
 

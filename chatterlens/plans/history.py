@@ -55,6 +55,7 @@ def rebuild_summaries(spark: SparkSession, rows: DataFrame, country_codes: DataF
     rows = rows.select("id", "country", "topic", "matched_keyword", "sentiment_score", "api_timestamp") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        rows.count()
         out = {}
         for name, df in summaries_of(rows, country_codes).items():
             dated = df.withColumn(DAY_PARTITION, utc_day(F.col("api_timestamp")))

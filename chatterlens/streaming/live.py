@@ -101,6 +101,7 @@ def land_batch(batch: DataFrame, batch_id: int, res: Resources, versions_reader:
         good = parse_comments(flagged.filter(~F.col("is_bad")).drop("is_bad")).repartition("msg_offset") \
             .persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            good.count()
             enriched = enrich_comments(good, res, key="msg_offset", with_row_id=True)
             labelled = label_live(enriched, versions_reader())
             out = labelled.withColumn("ingest_timestamp", F.current_timestamp()).select(*LANDED_COLUMNS)
