@@ -162,3 +162,39 @@ def test_row_and_ingest_time_helpers(spark):
     assert out.uuid == "0cc175b9-c0f1-b6a8-31c3-99e269772661"
     assert str(out.api_timestamp) == "2024-01-01 00:01:03" and str(out.ingest_timestamp) == "2026-01-01 00:00:00"
     assert with_row_id(df, deterministic=False).first().uuid != out.uuid
+
+
+def test_random_texts_match_brute_force(spark):
+    import random
+    rnd = random.Random(7)
+    lex = {"good": 1.9, "bad": -2.5, "great": 3.1, "awful": -2.0, "nice": 1.2}
+    kinds = {"very": "booster", "really": "booster", "slightly": "dampener", "kinda": "dampener",
+             "not": "negator", "never": "negator", "but": "contrast", "however": "contrast"}
+    vocab = list(lex) + list(kinds) + ["the", "a", "of", "and", "is", "isn't", "don't", "x", "table", "day",
+                                       "42", "ünïcode", "日本"]
+    stops = {"the", "a", "of", "and", "is", "but", "not"}
+    texts = []
+    for _ in range(400):
+        words = []
+        for _ in range(rnd.randint(0, 14)):
+            w = rnd.choice(vocab)
+            r = rnd.random()
+            if r < 0.15:
+                w = w.upper()
+            elif r < 0.25:
+                w = w.capitalize()
+            if rnd.random() < 0.2:
+                w = w + rnd.choice(["!", "?", ",", ".", "...", "!!", "?!"])
+            if rnd.random() < 0.05:
+                w = "(" + w
+            words.append(w)
+        texts.append(rnd.choice([" ", "  ", "\n"]).join(words))
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, body string")
+    lexicon = spark.createDataFrame(list(lex.items()), "word string, valence double")
+    modifiers = spark.createDataFrame(list(kinds.items()), "word string, kind string")
+    stop_df = spark.createDataFrame([(w,) for w in stops], "word string")
+    out = extract_keywords(score_sentiment(df, lexicon, modifiers, "k"), stop_df, "k").collect()
+    assert len(out) == len(texts)
+    for r in out:
+        assert r.sentiment_score == pytest.approx(bf.sentiment(r.body, lex, kinds), abs=1e-9), repr(r.body)
+        assert r.keywords == bf.keywords(r.body, stops), repr(r.body)
