@@ -222,18 +222,37 @@ def version_intervals(versions: DataFrame) -> DataFrame:
     return ranked.select("version_id", F.col("saved_at").alias("valid_from"), "valid_to")
 
 
+def version_in_force(messages: DataFrame, versions: DataFrame, time_col: str = "published_at") -> DataFrame:
+    """Add ``version_id``: the saved dictionary in force at ``time_col`` (null before the first save).
+
+    An as-of lookup written as an equi-join: each closed interval is
+    exploded into the UTC days it covers (versions are few, so this table
+    is small and broadcast), and a message joins it on its day with the
+    exact bounds as an extra join condition; intervals do not overlap, so a
+    message matches at most one.  The version saved last has an open
+    interval and is found by one comparison with its save time.
+    """
+    intervals = version_intervals(versions)
+    closed = intervals.filter(F.col("valid_to").isNotNull()).select(
+        F.col("version_id").alias("__vid"), "valid_from", "valid_to",
+        F.explode(F.sequence(F.to_date("valid_from"), F.to_date("valid_to"))).alias("__vday"))
+    open_ended = intervals.filter(F.col("valid_to").isNull())
+    open_id = open_ended.select(F.max("version_id")).scalar()
+    open_from = open_ended.select(F.max("valid_from")).scalar()
+    t = F.col(time_col)
+    cond = (F.to_date(t) == F.col("__vday")) & (t >= F.col("valid_from")) & (t < F.col("valid_to"))
+    joined = messages.join(small(closed), cond, "left")
+    found = F.coalesce(F.col("__vid"), F.when(t >= open_from, open_id))
+    return joined.select(*messages.columns, found.alias("version_id"))
+
+
 def label_as_of(batch_comments: DataFrame, versions: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Label messages with the dictionary in force at their publish time.
 
-    The dictionary versions are few (each is a user's save), so the
-    interval table is broadcast and each message finds its version by a
-    range condition; labels then come from a join on (version, phrase).
+    Labels come from a join of each message's phrases with the inverted
+    dictionaries on (version, phrase).
     """
-    intervals = small(version_intervals(versions))
-    p = F.col("published_at")
-    dated = batch_comments.join(
-        intervals, (p >= F.col("valid_from")) & (F.col("valid_to").isNull() | (p < F.col("valid_to"))), "left") \
-        .drop("valid_from", "valid_to")
+    dated = version_in_force(batch_comments, versions)
     phrases = ranked_phrases(dated.select("msg_offset", "body"), "msg_offset", "body", stop_words)
     with_phrases = dated.join(phrases, "msg_offset", "left")
     exploded = with_phrases.select("msg_offset", "version_id",
