@@ -36,9 +36,10 @@ def enrich_comments(comments: DataFrame, res: Resources, key: str = "msg_offset"
                     with_row_id: bool = False) -> DataFrame:
     """Parsed wire comments -> stored comment rows.
 
-    Adds ``api_timestamp`` (floor of the epoch seconds, UTC),
-    ``sentiment_score``, ``keywords``, ``country`` and, if asked, the stable
-    ``uuid`` row id; drops the raw ``timestamp``.  ``key`` must be unique.
+    Adds ``api_timestamp`` (floor of the epoch seconds, UTC, when the rows
+    carry a raw ``timestamp``, which is then dropped), ``sentiment_score``,
+    ``keywords``, ``country`` and, if asked, the stable ``uuid`` row id.
+    ``key`` must be unique.
     """
     return _enriched(comments.repartition(key), res, key, with_row_id)
 
@@ -46,7 +47,8 @@ def enrich_comments(comments: DataFrame, res: Resources, key: str = "msg_offset"
 def _enriched(staged: DataFrame, res: Resources, key: str, with_row_id: bool) -> DataFrame:
     enriched = enrich_text(staged, res, key)
     enriched = classify_country(enriched, res.communities, "subreddit")
-    enriched = enriched.withColumn("api_timestamp", event_time("timestamp")).drop("timestamp")
+    if "timestamp" in staged.columns:
+        enriched = enriched.withColumn("api_timestamp", event_time("timestamp")).drop("timestamp")
     if with_row_id:
         enriched = enriched.withColumn("uuid", row_id("id"))
     return enriched

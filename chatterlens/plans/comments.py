@@ -139,11 +139,9 @@ def rescore_and_relabel_history_job(spark: SparkSession, tables_dir: str) -> Dat
     """
     res = load_resources(spark, tables_dir)
     latest = latest_comment_versions(read_table(spark, tables_dir, "comment_history")) \
-        .drop("sentiment_score", "keywords", "country").repartition("id")
-    rescored = classify_country(enrich_text(latest, res, "id"), res.communities, "subreddit")
-    labelled = assign_topic_first(rescored, current_dictionary(spark, tables_dir), key="id")
+        .drop("sentiment_score", "keywords", "country")
     root = store_dir(spark, tables_dir)
-    stored = replace_table(spark, labelled.drop("topic", "matched_keyword"), f"{root}/comments")
+    stored = enrich_into(spark, latest, res, f"{root}/comments", key="id")
     relabelled = assign_topic_first(stored, current_dictionary(spark, tables_dir), key="id")
     rebuild_summaries(spark, relabelled, read_table(spark, tables_dir, "country_codes"), root)
     return relabelled.select("id", "sentiment_score", "keywords", "country", "topic", "matched_keyword")

@@ -44,6 +44,11 @@ def summaries_of(rows: DataFrame, country_codes: DataFrame) -> dict[str, DataFra
     }
 
 
+def by_day(summary: DataFrame) -> DataFrame:
+    """A summary with its ``day`` partition column, one write task per day (one file per day)."""
+    return summary.withColumn(DAY_PARTITION, utc_day(F.col("api_timestamp"))).repartition(DAY_PARTITION)
+
+
 def rebuild_summaries(spark: SparkSession, rows: DataFrame, country_codes: DataFrame,
                       root: str) -> dict[str, DataFrame]:
     """Replace the four summary tables under ``root`` with those of ``rows``.
@@ -58,8 +63,7 @@ def rebuild_summaries(spark: SparkSession, rows: DataFrame, country_codes: DataF
         rows.count()
         out = {}
         for name, df in summaries_of(rows, country_codes).items():
-            dated = df.withColumn(DAY_PARTITION, utc_day(F.col("api_timestamp")))
-            out[name] = replace_table(spark, dated, f"{root}/{name}", [DAY_PARTITION]).drop(DAY_PARTITION)
+            out[name] = replace_table(spark, by_day(df), f"{root}/{name}", [DAY_PARTITION]).drop(DAY_PARTITION)
         return out
     finally:
         rows.unpersist()
@@ -161,8 +165,7 @@ def refresh_if_topics_changed_job(spark: SparkSession, tables_dir: str) -> DataF
 def _summary_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     rows = relabelled_history(spark, tables_dir)
     df = summaries_of(rows, read_table(spark, tables_dir, "country_codes"))[name]
-    dated = df.withColumn(DAY_PARTITION, utc_day(F.col("api_timestamp")))
-    return replace_table(spark, dated, f"{store_dir(spark, tables_dir)}/{name}", [DAY_PARTITION]) \
+    return replace_table(spark, by_day(df), f"{store_dir(spark, tables_dir)}/{name}", [DAY_PARTITION]) \
         .drop(DAY_PARTITION)
 
 

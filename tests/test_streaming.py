@@ -48,8 +48,9 @@ def test_comment_sink_equals_batch_and_survives_restart(spark):
     assert len({r[1] for r in streamed}) == len(streamed)
 
 
-def test_live_summaries_equal_batch_on_time_input(spark, tmp_path):
-    d = data_dir("sf0.001")
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_live_summaries_equal_batch_on_time_input(spark, tmp_path, tables):
+    d = data_dir(tables)
     feed_glob, end_epoch = staged_feed_with_end(spark, d, str(tmp_path))
     tables = LiveTables(str(tmp_path / "live"))
     got = jobs.run_summaries(spark, d, read_feed_stream(spark, feed_glob), tables)
