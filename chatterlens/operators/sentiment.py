@@ -72,18 +72,22 @@ def sentiment_dictionary(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     return lex.join(mod, "word", "full_outer").withColumnRenamed("word", "__word")
 
 
-def _step(v: Column, neighbour: Column, mixed: Column, factor: float) -> tuple[Column, Column]:
-    """One look-back step: (v after the booster rule, negation applies?)."""
-    active = neighbour.isNotNull() & ~neighbour["lex"]
-    kind = neighbour["kind"]
+def _look_back(v: Column, neighbour: Column, mixed: Column) -> Column:
+    """One look-back step on ``v``: the booster rule, then negation.
+
+    ``neighbour`` is ``struct(n, factor)`` with ``n`` the token's info
+    (null when no modifier sits at that distance).
+    """
+    n, factor = neighbour["n"], neighbour["factor"]
+    active = n.isNotNull() & ~F.coalesce(n["lex"], F.lit(False))
+    kind = n["kind"]
     step = (F.when(kind == "booster", F.lit(BOOSTER_STEP))
             .when(kind == "dampener", F.lit(-BOOSTER_STEP))
             .otherwise(F.lit(0.0)))
-    caps = F.when(kind.isin("booster", "dampener") & neighbour["caps"] & mixed, F.lit(CAPS_BOOST)) \
-        .otherwise(F.lit(0.0))
-    boosted = F.when(active, v + F.signum(v) * (step + caps) * F.lit(factor)).otherwise(v)
-    negates = active & ((kind == "negator") | neighbour["nt"])
-    return boosted, negates
+    caps = F.when(kind.isin("booster", "dampener") & n["caps"] & mixed, F.lit(CAPS_BOOST)).otherwise(F.lit(0.0))
+    boosted = F.when(active, v + F.signum(v) * (step + caps) * factor).otherwise(v)
+    negates = active & ((kind == "negator") | n["nt"])
+    return F.when(negates, boosted * NEGATION_FACTOR).otherwise(boosted)
 
 
 def sentence_scores(texts: DataFrame, key: str, text_col: str, lexicon: DataFrame,
@@ -127,12 +131,10 @@ def sentence_scores(texts: DataFrame, key: str, text_col: str, lexicon: DataFram
 
     mixed = F.col("__mixed")
     v = F.col("valence")
-    staged = staged.withColumn("__v", F.when(F.col("caps") & mixed, v + F.signum(v) * CAPS_BOOST).otherwise(v))
-    for j, factor in DISTANCE_FACTORS.items():
-        boosted, negates = _step(F.col("__v"), back(j), mixed, factor)
-        staged = staged.withColumn("__v", boosted)
-        staged = staged.withColumn("__v", F.when(negates, F.col("__v") * NEGATION_FACTOR)
-                                   .otherwise(F.col("__v")))
+    start = F.when(F.col("caps") & mixed, v + F.signum(v) * CAPS_BOOST).otherwise(v)
+    neighbours = F.array(*[F.struct(back(j).alias("n"), F.lit(f).alias("factor"))
+                           for j, f in DISTANCE_FACTORS.items()])
+    staged = staged.withColumn("__v", F.aggregate(neighbours, start, lambda acc, x: _look_back(acc, x, mixed)))
     contrast = F.col("__contrast")
     weighted = (F.when(contrast.isNull(), F.col("__v"))
                 .when(F.col("pos") < contrast, F.col("__v") * BEFORE_CONTRAST)
