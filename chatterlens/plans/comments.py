@@ -37,17 +37,20 @@ def split_bad_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country of each good feed message's community."""
     comments = feed_comments(spark, tables_dir)
     return classify_country(comments, read_table(spark, tables_dir, "communities")).select("msg_offset", "country")
 
 
 def comment_event_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event times of each good feed message, exact and at the float32 grain."""
     return feed_comments(spark, tables_dir).select(
         "msg_offset", event_time("timestamp").alias("api_timestamp"),
         event_time("timestamp", "float32").alias("api_timestamp_f32"))
 
 
 def comment_row_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stable row id of each comment id in the feed."""
     return feed_comments(spark, tables_dir).select("id").distinct().select("id", row_id("id").alias("uuid"))
 
 
@@ -60,40 +63,47 @@ def enrich_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lexicon sentiment score of every distinct stored comment, from its text."""
     res = load_resources(spark, tables_dir)
     return score_sentiment(distinct_history(spark, tables_dir).select("uuid", "body"),
                            res.lexicon, res.modifiers, key="uuid").select("uuid", "sentiment_score")
 
 
 def extract_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranked key phrases of every distinct stored comment, from its text."""
     res = load_resources(spark, tables_dir)
     return extract_keywords(distinct_history(spark, tables_dir).select("uuid", "body"),
                             res.stop_words, key="uuid").select("uuid", "keywords")
 
 
 def classify_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sentiment class of every distinct stored comment's stored score."""
     return distinct_history(spark, tables_dir).select(
         "uuid", classify_sentiment("sentiment_score").alias("sentiment_class"))
 
 
 def split_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct stored comment's phrase list, cleaned, and joined back."""
     return distinct_history(spark, tables_dir).select("uuid", split_keywords("keywords").alias("keyword_list")) \
         .withColumn("keywords_joined", join_keywords("keyword_list"))
 
 
 def assign_topics_all_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every-match topic labels of each distinct stored comment (the live rule)."""
     rows = distinct_history(spark, tables_dir).select("uuid", "keywords")
     return assign_topics_all(rows, current_dictionary(spark, tables_dir), key="uuid") \
         .select("uuid", "topic", "matched_keyword")
 
 
 def assign_topic_first_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-ranked-match topic labels of each distinct stored comment (the relabelling rule)."""
     rows = distinct_history(spark, tables_dir).select("uuid", "keywords")
     return assign_topic_first(rows, current_dictionary(spark, tables_dir), key="uuid") \
         .select("uuid", "topic", "matched_keyword")
 
 
 def latest_comment_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per stored comment id: the last landing wins."""
     return latest_comment_versions(read_table(spark, tables_dir, "comment_history"))
 
 
@@ -110,6 +120,7 @@ def find_comment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def comments_by_reference_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed comments that survive under the original key (community, float32 event time)."""
     return comments_by_reference_key(feed_comments(spark, tables_dir))
 
 

@@ -124,46 +124,55 @@ class _Panel:
 
 
 def keyword_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each matched keyword of the current topic occurs in Australia's comments over the default period."""
     p = _Panel(spark, tables_dir)
     return keyword_frequency(p.keywords, p.topic, DEFAULT_COUNTRY, p.start, p.end)
 
 
 def sentiment_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent positive, negative and neutral comments for the current topic in Australia over the default period."""
     p = _Panel(spark, tables_dir)
     return sentiment_share(p.per_country, p.topic, p.start, p.end, DEFAULT_COUNTRY)
 
 
 def sentiment_share_all_countries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class shares for the current topic in every country over the default period."""
     p = _Panel(spark, tables_dir)
     return sentiment_share(p.per_country, p.topic, p.start, p.end)
 
 
 def positive_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive comment totals per country for the current topic over the default period."""
     p = _Panel(spark, tables_dir)
     return positive_by_country(p.summary, p.topic, p.start, p.end)
 
 
 def negative_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative comment totals per country for the current topic over the default period."""
     p = _Panel(spark, tables_dir)
     return negative_by_country(p.summary, p.topic, p.start, p.end)
 
 
 def sentiment_count_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class counts per second for the current topic in Australia, in time order."""
     p = _Panel(spark, tables_dir)
     return sentiment_count_series(p.per_country, p.topic, DEFAULT_COUNTRY, p.start, p.end)
 
 
 def sentiment_score_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score per second for the current topic in Australia, in time order."""
     p = _Panel(spark, tables_dir)
     return sentiment_score_series(p.per_country, p.topic, DEFAULT_COUNTRY, p.start, p.end)
 
 
 def slice_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country sentiment summary cut to the current topic and the default period."""
     p = _Panel(spark, tables_dir)
     return slice_summary(p.per_country, p.topic, p.start, p.end)
 
 
 def filter_options_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legal values of the topic and country pickers."""
     return filter_options(read_table(spark, tables_dir, "topic_versions"),
                           read_table(spark, tables_dir, "country_codes"))
 

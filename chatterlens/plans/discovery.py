@@ -16,11 +16,13 @@ from chatterlens.sources.tables import load_resources, read_table
 
 
 def expand_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Related keywords for each typed topic, mined from phrase co-occurrence in the stored comments."""
     comments = latest_comment_versions(read_table(spark, tables_dir, "comment_history"))
     return expand_topic(comments, request_seeds(read_table(spark, tables_dir, "topic_requests")), k=20)
 
 
 def hot_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five one-word phrases in the most comments of the default period, capitalized."""
     comments = latest_comment_versions(read_table(spark, tables_dir, "comment_history"))
     start, end = default_period(comments)
     return hot_topics(comments, start, end, k=5)

@@ -112,6 +112,7 @@ def reclassify_history(spark: SparkSession, tables_dir: str, dictionary: DataFra
 
 
 def reclassify_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relabel all current comments with the latest dictionary and rebuild the four summaries."""
     versions = read_table(spark, tables_dir, "topic_versions")
     latest = versions.agg(F.max("version_id")).first()[0]
     return reclassify_history(spark, tables_dir, current_dictionary(spark, tables_dir), latest)
@@ -159,6 +160,7 @@ def refresh_if_topics_changed(spark: SparkSession, tables_dir: str, root: str |
 
 
 def refresh_if_topics_changed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decide per saved dictionary whether it changed, and rebuild history for each changed one."""
     return refresh_if_topics_changed(spark, tables_dir)
 
 
@@ -170,18 +172,22 @@ def _summary_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def country_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-second class counts and mean score by country and topic, written to its table."""
     return _summary_job(spark, tables_dir, "country_sentiment")
 
 
 def country_sentiment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-second class totals and mean score by country, topic and ISO code, written to its table."""
     return _summary_job(spark, tables_dir, "country_sentiment_summary")
 
 
 def topic_comment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-second comment counts by topic and matched keyword, written to its table."""
     return _summary_job(spark, tables_dir, "topic_comment_summary")
 
 
 def topic_keyword_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-second comment counts by topic, country and matched keyword, written to its table."""
     return _summary_job(spark, tables_dir, "topic_matched_keyword_summary")
 
 

@@ -14,10 +14,12 @@ from chatterlens.sources.tables import read_table
 
 
 def topic_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest saved dictionary inverted to keyword -> topic."""
     return topic_dictionary(read_table(spark, tables_dir, "topic_versions"))
 
 
 def read_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every saved dictionary as rows of topic, position and keyword."""
     return read_topics(read_table(spark, tables_dir, "topic_versions")) \
         .select("version_id", "topic", F.col("topic_pos").cast("int"), F.col("keyword_pos").cast("int"),
                 "keyword")
@@ -30,12 +32,14 @@ def save_submission(spark: SparkSession, requests: DataFrame, path: str) -> Data
 
 
 def define_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each topic request as dictionary rows; the newest request is saved as the dictionary."""
     requests = read_table(spark, tables_dir, "topic_requests")
     save_submission(spark, requests, f"{store_dir(spark, tables_dir)}/saved_topics")
     return define_topics(requests).select("request_id", "topic", F.col("keyword_pos").cast("int"), "keyword")
 
 
 def attach_iso_code_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ISO code of each country found in the stored comments."""
     countries = read_table(spark, tables_dir, "comment_history").select("country") \
         .filter(F.col("country").isNotNull()).distinct()
     return attach_iso_code(countries, read_table(spark, tables_dir, "country_codes"))
