@@ -169,3 +169,38 @@ def test_panel_filters_reach_the_summary_scan(spark):
     plan = _plan(df)
     assert re.search(r"PartitionFilters: \[[^\]]*day", plan), plan
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(topic", plan), plan
+
+
+def test_rerunning_table_jobs_leaves_the_same_tables(spark):
+    from chatterlens.plans import comments as comment_jobs
+    from chatterlens.plans import history, ingest
+    d = data_dir("sf0.001")
+    first = rows(ingest.backfill_enrich_comments_job(spark, d), ["id", "sentiment_score", "keywords", "country"])
+    again = rows(ingest.backfill_enrich_comments_job(spark, d), ["id", "sentiment_score", "keywords", "country"])
+    assert first == again and len({r[0] for r in first}) == len(first)
+    merged = rows(comment_jobs.merge_feed_into_history_job(spark, d))
+    assert rows(comment_jobs.merge_feed_into_history_job(spark, d)) == merged
+    labels = rows(history.reclassify_history_job(spark, d))
+    tables = {k: rows(v.drop("day")) for k, v in history.current_summaries(spark, d).items()}
+    assert rows(history.reclassify_history_job(spark, d)) == labels
+    assert {k: rows(v.drop("day")) for k, v in history.current_summaries(spark, d).items()} == tables
+
+
+def test_a_dictionary_change_leaves_no_rows_of_the_old_labels(spark, tmp_path):
+    from chatterlens.plans.history import reclassify_history
+    from chatterlens.operators.topics import topic_dictionary
+    d = data_dir("sf0.001")
+    root = str(tmp_path / "store")
+    # A made-up earlier dictionary built from phrases the stored comments carry.
+    phrases = [r.phrase for r in read_table(spark, d, "comment_history")
+               .select(F.explode(F.split(F.lower("keywords"), ",")).alias("phrase"))
+               .filter(F.length(F.trim("phrase")) > 0).limit(5).collect()]
+    topic_json = json.dumps({"zzz-only-old": [p.strip() for p in phrases]})
+    old = spark.createDataFrame([(1, topic_json)], "version_id bigint, topic_json string")
+    reclassify_history(spark, d, topic_dictionary(old), 1, root)
+    before = {r.topic for r in spark.read.parquet(f"{root}/country_sentiment").select("topic").distinct().collect()}
+    assert "zzz-only-old" in before
+    reclassify_history(spark, d, current_dictionary(spark, d), 2, root)
+    for name in ("country_sentiment", "topic_comment_summary", "topic_matched_keyword_summary"):
+        topics = {r.topic for r in spark.read.parquet(f"{root}/{name}").select("topic").distinct().collect()}
+        assert "zzz-only-old" not in topics
