@@ -33,15 +33,21 @@ def current_topic(spark: SparkSession, tables_dir: str) -> str | None:
     return row[0] if row else None
 
 
-def relabelled_history(spark: SparkSession, tables_dir: str, dictionary: DataFrame | None = None) -> DataFrame:
+def current_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every stored comment, in the columns relabelling reads."""
+    return latest_comment_versions(read_table(spark, tables_dir, "comment_history")).select(
+        "id", "keywords", "country", "sentiment_score", "api_timestamp")
+
+
+def relabelled_history(spark: SparkSession, tables_dir: str, dictionary: DataFrame | None = None,
+                       latest: DataFrame | None = None) -> DataFrame:
     """Current comment versions labelled by the best-ranked-match rule.
 
     Stored country, score and event time are used as they are; text is not
-    rescored.
+    rescored.  ``latest`` may pass in the current versions already computed.
     """
     dictionary = dictionary if dictionary is not None else current_dictionary(spark, tables_dir)
-    latest = latest_comment_versions(read_table(spark, tables_dir, "comment_history")).select(
-        "id", "keywords", "country", "sentiment_score", "api_timestamp")
+    latest = latest if latest is not None else current_comments(spark, tables_dir)
     return assign_topic_first(latest, dictionary, key="id")
 
 

@@ -20,7 +20,7 @@ from chatterlens.operators.history import latest_comment_versions
 from chatterlens.operators.summaries import (country_sentiment, country_sentiment_summary, float32_slot,
                                              topic_comment_summary, topic_keyword_summary, utc_day)
 from chatterlens.operators.topics import dictionary_by_version, topic_content
-from chatterlens.plans.common import current_dictionary, relabelled_history
+from chatterlens.plans.common import current_comments, current_dictionary, relabelled_history
 from chatterlens.session import store_dir
 from chatterlens.sources.store import replace_table
 from chatterlens.sources.tables import read_table
@@ -98,13 +98,14 @@ def applied_version(spark: SparkSession, root: str):
 
 
 def reclassify_history(spark: SparkSession, tables_dir: str, dictionary: DataFrame | None = None,
-                       version_id=None, root: str | None = None) -> DataFrame:
+                       version_id=None, root: str | None = None, latest: DataFrame | None = None) -> DataFrame:
     """Relabel all current comments and rebuild the four summaries.
 
-    Returns the labels ``(id, topic, matched_keyword)``.
+    Returns the labels ``(id, topic, matched_keyword)``.  ``latest`` may
+    pass in the current comment versions already computed.
     """
     root = root or store_dir(spark, tables_dir)
-    rows = relabelled_history(spark, tables_dir, dictionary)
+    rows = relabelled_history(spark, tables_dir, dictionary, latest)
     rebuild_summaries(spark, rows, read_table(spark, tables_dir, "country_codes"), root)
     if version_id is not None:
         record_applied(spark, root, version_id)
@@ -152,10 +153,20 @@ def refresh_if_topics_changed(spark: SparkSession, tables_dir: str, root: str |
     pending = changes.filter(F.col("changed"))
     if done is not None:
         pending = pending.filter(F.col("version_id") > F.lit(done))
-    by_version = dictionary_by_version(versions)
-    for (vid,) in pending.select("version_id").orderBy("version_id").collect():
-        dictionary = by_version.filter(F.col("version_id") == F.lit(vid)).drop("version_id")
-        reclassify_history(spark, tables_dir, dictionary, vid, root)
+    todo = [r[0] for r in pending.select("version_id").orderBy("version_id").collect()]
+    if not todo:
+        return changes
+    # The current comments and the dictionaries are computed once for all
+    # pending rebuilds.
+    by_version = dictionary_by_version(versions).persist()
+    latest = current_comments(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for vid in todo:
+            dictionary = by_version.filter(F.col("version_id") == F.lit(vid)).drop("version_id")
+            reclassify_history(spark, tables_dir, dictionary, vid, root, latest)
+    finally:
+        latest.unpersist()
+        by_version.unpersist()
     return changes
 
 
