@@ -74,6 +74,8 @@ def hot_topics(comments: DataFrame, start: str, end: str, k: int = 5) -> DataFra
     period = comments.filter((t > F.to_timestamp(F.lit(start))) & (t < F.to_timestamp(F.lit(end))))
     words = comment_phrases(period).filter(~F.col("phrase").rlike(r"(?U)\s"))
     counts = words.groupBy("phrase").agg(F.count(F.lit(1)).alias("comment_count"))
+    # The top k is cut per task before anything is merged, so the ranking
+    # window below sees only k rows.
     top = counts.orderBy(F.col("comment_count").desc(), F.col("phrase").asc()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("comment_count").desc(), F.col("phrase").asc())))
