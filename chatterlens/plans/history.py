@@ -10,6 +10,8 @@ four writes succeed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,10 +63,13 @@ def rebuild_summaries(spark: SparkSession, rows: DataFrame, country_codes: DataF
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows.count()
-        out = {}
-        for name, df in summaries_of(rows, country_codes).items():
-            out[name] = replace_table(spark, by_day(df), f"{root}/{name}", [DAY_PARTITION]).drop(DAY_PARTITION)
-        return out
+        tables = summaries_of(rows, country_codes)
+        # The four writes only read the persisted rows, so they run as
+        # concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {name: pool.submit(replace_table, spark, by_day(df), f"{root}/{name}", [DAY_PARTITION])
+                       for name, df in tables.items()}
+            return {name: f.result().drop(DAY_PARTITION) for name, f in futures.items()}
     finally:
         rows.unpersist()
 
