@@ -71,6 +71,20 @@ def message_text(messages: DataFrame, value_col: str = "value") -> Column:
     return F.col(value_col)
 
 
+# Closes the array that a message is parsed in; no message contains it.
+_END = "\u2404 end of message"
+
+
+def whole_json(text: Column) -> Column:
+    """The parse of ``text`` as one JSON value, inside an array that ends with a marker.
+
+    The parser ignores what follows a complete value, so a broken message such
+    as ``{...} garbage`` would pass.  Inside the array it is an error, or the
+    marker is not the second element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
 def with_checked(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """The message columns plus ``__good`` and the ten typed wire fields.
 
@@ -79,7 +93,9 @@ def with_checked(messages: DataFrame, value_col: str = "value") -> DataFrame:
     filter on the result stays above it instead of being pushed down with a
     copy of the parse for every check.
     """
-    parsed = messages.withColumn("__v", F.try_parse_json(message_text(messages, value_col)))
+    parsed = messages.withColumn("__array", whole_json(message_text(messages, value_col)))
+    complete = F.try_variant_get("__array", "$[1]", "string") == _END
+    parsed = parsed.withColumn("__v", F.when(complete, F.try_variant_get("__array", "$[0]", "variant")))
     return parsed.select(*messages.columns, F.inline(F.array(_checked(F.col("__v")))))
 
 
@@ -198,16 +214,17 @@ def merge_history_and_live(raw: DataFrame) -> DataFrame:
     return first_fetch_per_id(raw, ["id", "fetch_seq", "fetch_mode", "ups"])
 
 
-def ingest_api_comments(raw: DataFrame, communities: DataFrame, backfill_cap: int = 20000) -> DataFrame:
-    """The fetcher as a batch job: filter, cap backfill, dedupe, normalize.
+def ingest_api_comments(raw: DataFrame, communities: DataFrame, backfill_cap: int | None = None) -> DataFrame:
+    """The fetcher as a batch job: filter, cap backfill if asked to, dedupe, normalize.
 
-    Keeps configured communities, the newest ``backfill_cap`` backfill
-    records per community and every live record, then the first fetch of
-    each id, projected onto the published wire fields.
+    Keeps configured communities, every live record and every backfill record
+    (with ``backfill_cap``, the newest so many per community), then the first
+    fetch of each id, projected onto the published wire fields.
     """
     kept = filter_communities(raw, communities, F.col("subreddit.display_name"))
-    backfill = recent_comments(kept.filter(F.col("fetch_mode") == "recent"), backfill_cap) \
-        .drop("community", "rank")
+    backfill = kept.filter(F.col("fetch_mode") == "recent")
+    if backfill_cap is not None:
+        backfill = recent_comments(backfill, backfill_cap).drop("community", "rank")
     live = kept.filter(F.col("fetch_mode") == "stream")
     merged = backfill.unionByName(live)
     normalized = normalize_comments(merged)

@@ -15,7 +15,7 @@ from chatterlens.operators.keywords import extract_keywords
 from chatterlens.operators.sentiment import score_sentiment
 from chatterlens.operators.topics import assign_topic_first, assign_topics_all
 from chatterlens.plans.common import current_dictionary, distinct_history, feed_comments
-from chatterlens.plans.history import rebuild_summaries
+from chatterlens.plans.history import history_state, rebuild_summaries
 from chatterlens.plans.sql_parts import GOOD_MESSAGES, TOPIC_ENTRIES, with_ctes
 from chatterlens.session import store_dir
 from chatterlens.sources.store import read_if_exists, replace_table, upsert_table
@@ -133,7 +133,9 @@ def merge_feed_into_history_job(spark: SparkSession, tables_dir: str) -> DataFra
     """
     history = read_table(spark, tables_dir, "comment_history")
     merged = merge_feed_into_history(history, feed_comments(spark, tables_dir))
-    path = f"{store_dir(spark, tables_dir)}/merged_comments"
+    # A changed history starts a new table.
+    state = history_state(spark, tables_dir).replace("/", "-")
+    path = f"{store_dir(spark, tables_dir)}/merged_comments/{state}"
     if read_if_exists(spark, path) is None:
         base = latest_comment_versions(history).select(
             "id", "author", "body", "subreddit", "upvotes", "downvotes", "over_18", "api_timestamp",
@@ -145,13 +147,13 @@ def merge_feed_into_history_job(spark: SparkSession, tables_dir: str) -> DataFra
 def rescore_and_relabel_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute score, phrases, country and topic of every current comment from its text.
 
-    The rewritten comments table replaces the stored one; the summaries
-    rebuilt from it are written by :func:`chatterlens.plans.history.rebuild_summaries`.
+    The rescored comments and their four summaries are tables of their own:
+    the panels go on showing stored scores and phrases.
     """
     res = load_resources(spark, tables_dir)
     latest = latest_comment_versions(read_table(spark, tables_dir, "comment_history")) \
         .drop("sentiment_score", "keywords", "country")
-    root = store_dir(spark, tables_dir)
+    root = f"{store_dir(spark, tables_dir)}/rescored"
     stored = enrich_into(spark, latest, res, f"{root}/comments", key="id")
     relabelled = assign_topic_first(stored, current_dictionary(spark, tables_dir), key="id")
     rebuild_summaries(spark, relabelled, read_table(spark, tables_dir, "country_codes"), root)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatterlens.operators.history import latest_comment_versions
 from chatterlens.operators.ingest import parse_comments
@@ -33,10 +32,16 @@ def current_topic(spark: SparkSession, tables_dir: str) -> str | None:
     return row[0] if row else None
 
 
-def current_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current version of every stored comment, in the columns relabelling reads."""
-    return latest_comment_versions(read_table(spark, tables_dir, "comment_history")).select(
-        "id", "keywords", "country", "sentiment_score", "api_timestamp")
+LABEL_COLUMNS = ("keywords", "country", "sentiment_score", "api_timestamp")
+
+
+def current_comments(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = LABEL_COLUMNS) -> DataFrame:
+    """``id`` and ``columns`` of every stored comment's current version.
+
+    Other columns, such as the text, are neither read nor shuffled.
+    """
+    history = read_table(spark, tables_dir, "comment_history").select("id", *columns, "ingest_timestamp", "uuid")
+    return latest_comment_versions(history).select("id", *columns)
 
 
 def relabelled_history(spark: SparkSession, tables_dir: str, dictionary: DataFrame | None = None,
@@ -51,17 +56,5 @@ def relabelled_history(spark: SparkSession, tables_dir: str, dictionary: DataFra
     return assign_topic_first(latest, dictionary, key="id")
 
 
-def default_period(df: DataFrame, days: int = 30, time_col: str = "api_timestamp") -> tuple[str, str]:
-    """The dashboard's default range: the last ``days`` whole UTC days of data.
-
-    The range ends at the midnight after the latest event and starts
-    ``days`` days earlier; it is returned as UTC ``'yyyy-MM-dd HH:mm:ss'``
-    strings, both ends excluded by the panels.
-    """
-    end = F.date_trunc("day", F.max(time_col)) + F.make_interval(days=F.lit(1))
-    fmt = "yyyy-MM-dd HH:mm:ss"
-    row = df.agg(F.date_format(end, fmt).alias("end"),
-                 F.date_format(end - F.make_interval(days=F.lit(days)), fmt).alias("start")).first()
-    if row["end"] is None:
-        return ("1970-01-01 00:00:00", "1970-01-01 00:00:00")
-    return (row["start"], row["end"])
+# The dashboard's period, both ends excluded (UTC).
+PANEL_PERIOD = ("2026-03-01 00:00:00", "2026-03-31 00:00:00")

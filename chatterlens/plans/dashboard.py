@@ -4,8 +4,8 @@ Every panel first cuts a summary to one topic (exact match) and a time
 range with both ends excluded; Catalyst pushes these predicates into the
 summary scan.  Panel operators take a summary DataFrame; the jobs below
 build the summaries from the relabelled history and use the dashboard's
-default parameters: the current topic, the country ``'Australia'`` and the
-30 days before the latest event's day.
+default parameters: the current topic, the country ``'Australia'`` and
+``PANEL_PERIOD``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.operators.topics import OTHER_TOPIC, latest_version, topic_names
-from chatterlens.plans.common import current_topic, default_period
+from chatterlens.plans.common import PANEL_PERIOD, current_topic
 from chatterlens.plans.history import current_summaries
 from chatterlens.plans.sql_parts import PERIOD, RELABELLED, TOPIC_ENTRIES, with_ctes
 from chatterlens.sources.tables import read_table
@@ -108,7 +108,7 @@ class _Panel:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.tables = current_summaries(spark, tables_dir)
         self.topic = current_topic(spark, tables_dir)
-        self.start, self.end = default_period(self.tables["country_sentiment"])
+        self.start, self.end = PANEL_PERIOD
 
     @property
     def per_country(self) -> DataFrame:

@@ -8,24 +8,22 @@ from pyspark.sql import functions as F
 from chatterlens.functions.columns import count_class
 from chatterlens.operators.discovery import expand_topic, hot_topics, request_seeds
 from chatterlens.operators.enrich import enrich_into
-from chatterlens.operators.history import latest_comment_versions, latest_per_key
+from chatterlens.operators.history import latest_per_key
 from chatterlens.operators.topics import assign_topic_first
-from chatterlens.plans.common import current_dictionary, default_period, feed_comments
+from chatterlens.plans.common import PANEL_PERIOD, current_comments, current_dictionary, feed_comments
 from chatterlens.session import store_dir
 from chatterlens.sources.tables import load_resources, read_table
 
 
 def expand_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Related keywords for each typed topic, mined from phrase co-occurrence in the stored comments."""
-    comments = latest_comment_versions(read_table(spark, tables_dir, "comment_history"))
+    comments = current_comments(spark, tables_dir, ("keywords",))
     return expand_topic(comments, request_seeds(read_table(spark, tables_dir, "topic_requests")), k=20)
 
 
 def hot_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five one-word phrases in the most comments of the default period, capitalized."""
-    comments = latest_comment_versions(read_table(spark, tables_dir, "comment_history"))
-    start, end = default_period(comments)
-    return hot_topics(comments, start, end, k=5)
+    return hot_topics(current_comments(spark, tables_dir, ("keywords", "api_timestamp")), *PANEL_PERIOD, k=5)
 
 
 def latest_feed_comments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ from chatterlens.operators.summaries import (country_sentiment, country_sentimen
 from chatterlens.operators.topics import dictionary_by_version, topic_content
 from chatterlens.plans.common import current_comments, current_dictionary, relabelled_history
 from chatterlens.session import store_dir
-from chatterlens.sources.store import replace_table
-from chatterlens.sources.tables import read_table
+from chatterlens.sources.store import files_state, replace_table
+from chatterlens.sources.tables import read_table, table_path
 from chatterlens.plans.sql_parts import RELABELLED, TOPIC_ENTRIES, with_ctes
 
 # Partition column of the stored summaries.
@@ -47,8 +47,8 @@ def summaries_of(rows: DataFrame, country_codes: DataFrame) -> dict[str, DataFra
 
 
 def by_day(summary: DataFrame) -> DataFrame:
-    """A summary with its ``day`` partition column, one write task per day (one file per day)."""
-    return summary.withColumn(DAY_PARTITION, utc_day(F.col("api_timestamp"))).repartition(DAY_PARTITION)
+    """A summary with its ``day`` partition column, gathered by day; a large day is split over several tasks."""
+    return summary.withColumn(DAY_PARTITION, utc_day(F.col("api_timestamp"))).hint("rebalance", F.col(DAY_PARTITION))
 
 
 def rebuild_summaries(spark: SparkSession, rows: DataFrame, country_codes: DataFrame,
@@ -80,26 +80,34 @@ def stored_summaries(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def current_summaries(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The stored summaries, rebuilt first unless they carry the latest dictionary."""
+    """The stored summaries, rebuilt first unless they carry the latest dictionary and the present history."""
     root = store_dir(spark, tables_dir)
     latest = read_table(spark, tables_dir, "topic_versions").agg(F.max("version_id")).first()[0]
-    if applied_version(spark, root) != latest:
+    if applied(spark, root) != (latest, history_state(spark, tables_dir)):
         reclassify_history(spark, tables_dir, current_dictionary(spark, tables_dir), latest, root)
     return stored_summaries(spark, root)
 
 
-def record_applied(spark: SparkSession, root: str, version_id) -> None:
-    """Remember the applied dictionary version (after the rebuild succeeded)."""
-    spark.createDataFrame([(version_id,)], "version_id bigint").write.mode("overwrite") \
-        .json(f"{root}/applied_topics")
+APPLIED_SCHEMA = "version_id bigint, history string"
 
 
-def applied_version(spark: SparkSession, root: str):
+def history_state(spark: SparkSession, tables_dir: str) -> str:
+    """What tells one state of the stored comments from another."""
+    return files_state(spark, table_path(tables_dir, "comment_history"))
+
+
+def record_applied(spark: SparkSession, root: str, version_id, history: str) -> None:
+    """Remember the dictionary version and the history that the summaries hold (after the rebuild succeeded)."""
+    spark.createDataFrame([(version_id, history)], APPLIED_SCHEMA).write.mode("overwrite").json(f"{root}/applied_topics")
+
+
+def applied(spark: SparkSession, root: str) -> tuple:
+    """The recorded version and history state; ``(None, None)`` before the first rebuild."""
     try:
-        row = spark.read.schema("version_id bigint").json(f"{root}/applied_topics").first()
+        row = spark.read.schema(APPLIED_SCHEMA).json(f"{root}/applied_topics").first()
     except AnalysisException:
-        return None
-    return row[0] if row else None
+        row = None
+    return tuple(row) if row else (None, None)
 
 
 def reclassify_history(spark: SparkSession, tables_dir: str, dictionary: DataFrame | None = None,
@@ -110,10 +118,11 @@ def reclassify_history(spark: SparkSession, tables_dir: str, dictionary: DataFra
     pass in the current comment versions already computed.
     """
     root = root or store_dir(spark, tables_dir)
+    history = history_state(spark, tables_dir)
     rows = relabelled_history(spark, tables_dir, dictionary, latest)
     rebuild_summaries(spark, rows, read_table(spark, tables_dir, "country_codes"), root)
     if version_id is not None:
-        record_applied(spark, root, version_id)
+        record_applied(spark, root, version_id, history)
     return rows.select("id", "topic", "matched_keyword")
 
 
@@ -154,7 +163,7 @@ def refresh_if_topics_changed(spark: SparkSession, tables_dir: str, root: str |
     root = root or store_dir(spark, tables_dir)
     versions = read_table(spark, tables_dir, "topic_versions")
     changes = topic_changes(versions)
-    done = applied_version(spark, root)
+    done, _ = applied(spark, root)
     pending = changes.filter(F.col("changed"))
     if done is not None:
         pending = pending.filter(F.col("version_id") > F.lit(done))

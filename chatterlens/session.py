@@ -61,12 +61,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def store_dir(spark: SparkSession, scope: str) -> str:
-    """The folder of tables kept for ``scope`` (an input folder) in this application.
+    """The folder of tables kept for ``scope`` (an input folder) on the shared storage.
 
     Jobs that replace a table (summaries, comments) write under it, so a
     second run on the same input overwrites the first, while runs on other
-    inputs keep their own tables.
+    inputs keep their own tables.  It outlives the application: a restarted
+    job finds its tables, checkpoints and applied dictionary again.
     """
-    app = spark.sparkContext.applicationId
     tag = hashlib.sha1(scope.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/store-{app}/{tag}"
+    return f"{shared_dir(spark)}/store/{tag}"

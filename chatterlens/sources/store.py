@@ -37,6 +37,13 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def files_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes when files under ``path`` are added, replaced or removed; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return "/".join(str(v) for v in files.agg(
+        F.count("*"), F.sum("length"), F.unix_micros(F.max("modificationTime"))).first())
+
+
 def key_bucket(key: str, buckets: int = KEY_BUCKETS):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 

@@ -83,20 +83,25 @@ def run_summaries(spark: SparkSession, tables_dir: str, feed: DataFrame, tables:
 
 def run_live_jobs(spark: SparkSession, tables_dir: str, feed: DataFrame, tables: LiveTables,
                   sink_trigger: dict | None = None, summary_trigger: dict | None = None,
-                  timeout: float | None = None):
+                  finite: bool = False):
     """Start the comment sink, the dedupe and the four summaries from one feed and watch them.
 
-    Returns when any query stops (a failure is raised) or after
-    ``timeout`` seconds; the others are then stopped.
+    Returns when any query stops; a failure is raised and the others are
+    stopped.  With ``finite``, returns when every query has worked through all
+    that is in the feed now.
     """
     spark.streams.resetTerminated()
     queries = [start_comment_sink(feed, load_resources(spark, tables_dir), versions_reader(spark, tables_dir),
-                                  tables, sink_trigger or {}),
-               start_dedupe(spark, tables, sink_trigger or {})]
+                                  tables, sink_trigger or SUMMARY_TRIGGER),
+               start_dedupe(spark, tables, sink_trigger or SUMMARY_TRIGGER)]
     queries += list(start_summaries(spark, tables, read_table(spark, tables_dir, "country_codes"),
                                     summary_trigger or SUMMARY_TRIGGER).values())
     try:
-        spark.streams.awaitAnyTermination(timeout)
+        if finite:
+            for q in queries:  # each reads what the one before has written
+                q.processAllAvailable()
+        else:
+            spark.streams.awaitAnyTermination()
         for q in queries:
             if q.exception() is not None:
                 raise q.exception()

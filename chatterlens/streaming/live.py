@@ -45,18 +45,28 @@ def read_feed_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     """The comment feed as a stream of ``(msg_offset, published_at, value)``.
 
     ``fmt='kafka'`` subscribes with ``options`` (``kafka.bootstrap.servers``,
-    ``subscribe``) and maps the record offset and timestamp; file formats
-    read new files under ``path`` (a folder or a glob).
+    ``subscribe``); file formats read new files under ``path`` (a folder or a
+    glob).
     """
     if fmt == "kafka":
         raw = spark.readStream.format("kafka").options(**(options or {})).load()
-        return raw.select(F.col("offset").alias("msg_offset"), F.col("timestamp").alias("published_at"), "value")
+        return from_topic(raw)
     reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA)
     if options:
         reader = reader.options(**options)
     return reader.load(path)
 
 
+def from_topic(records: DataFrame) -> DataFrame:
+    """Records of a partitioned topic as feed messages.
+
+    Offsets repeat across partitions, so ``msg_offset`` is made of both: it is
+    unique, and orders messages by offset and then partition.
+    """
+    position = F.shiftleft(F.col("offset").cast("bigint"), 16) + F.col("partition")
+    return records.select(position.alias("msg_offset"), F.col("timestamp").alias("published_at"), "value")
+
+
 @dataclass
 class LiveTables:
     """Where the live pipeline keeps its tables and checkpoints."""

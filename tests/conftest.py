@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,12 +5,6 @@ import pytest
 from chatterlens.session import build_session
 
 
-def data_dir(name: str) -> str:
-    """A folder of the test tables (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``)."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "chatterlens-tests", {

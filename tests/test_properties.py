@@ -15,7 +15,7 @@ from chatterlens.plans.common import current_dictionary, feed_comments, relabell
 from chatterlens.operators.enrich import enrich_comments
 from chatterlens.sources.tables import load_resources, read_table
 from chatterlens.streaming.live import late_messages
-from conftest import data_dir
+from data_folders import data_dir
 
 
 def rows(df, cols=None):

@@ -15,7 +15,7 @@ from chatterlens.sources.tables import load_resources, read_table
 from chatterlens.streaming import jobs
 from chatterlens.streaming.live import LiveTables, read_feed_stream
 from compare import assert_same, duck
-from conftest import data_dir
+from data_folders import data_dir
 
 STATEMENTS = {
     "quarantine": (jobs.stream_quarantine_bad_messages_job, jobs.STREAM_QUARANTINE_BAD_MESSAGES_SQL),

@@ -9,7 +9,7 @@ from chatterlens.operators.keywords import extract_keywords
 from chatterlens.operators.sentiment import score_sentiment
 from chatterlens.operators.topics import assign_topic_first, assign_topics_all, topic_dictionary
 from chatterlens.sources.tables import read_table
-from conftest import data_dir
+from data_folders import data_dir
 
 
 @pytest.fixture(scope="module")
