@@ -86,7 +86,8 @@ def _passes(kind: str, found: Column) -> Column:
     return size.between(10, 15) if kind == "phone" else F.lit(True)
 
 
-_SPAN = "array<struct<start:int,end:int,kind:int,found:string,left:string,right:string>>"
+# The order of the fields is the order of the spans: by start, then kind.
+_SPAN = "array<struct<start:int,kind:int,end:int,found:string,left:string,right:string>>"
 
 
 def spans_of(text: Column, kind: str, pattern: str, keep=lambda found: F.lit(True)) -> Column:
@@ -99,7 +100,7 @@ def spans_of(text: Column, kind: str, pattern: str, keep=lambda found: F.lit(Tru
         begin = acc["at"] + F.length(part["gap"])
         end = begin + F.coalesce(F.length(part["found"]), F.lit(0))
         span = F.struct(
-            begin.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"), part["found"].alias("found"),
+            begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), part["found"].alias("found"),
             F.substring(text, F.greatest(F.lit(1), begin + 1 - CONTEXT), F.least(F.lit(CONTEXT), begin)).alias("left"),
             F.substring(text, end + 1, F.lit(CONTEXT)).alias("right"))
         kept = part["found"].isNotNull() & keep(part["found"])
