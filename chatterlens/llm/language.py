@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,9 +121,9 @@ def train(labelled: DataFrame, per_language: int = 600) -> LanguageModel:
         return LanguageModel(PairwiseMachines([]), {})
     rates = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
 
-    @F.pandas_udf("array<double>")
-    def profiles(texts: pd.Series) -> pd.Series:
-        return texts.map(trigram_profile)
+    @F.arrow_udf("array<double>")
+    def profiles(texts: pa.Array) -> pa.Array:
+        return pa.array((trigram_profile(t.as_py()) for t in texts), pa.list_(pa.float64()))
 
     family = F.create_map(*[F.lit(x) for lang in counts for x in (lang, FAMILY_OF.get(lang, lang))])
     sample = (labelled.filter(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_003)) < rates[F.col("lang")] * 1_000_003)
@@ -141,10 +141,12 @@ def train(labelled: DataFrame, per_language: int = 600) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row; the text is all that the model sees."""
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:  # one text at a time becomes a Python string
+            found = [model.predict(t.as_py()) for t in texts]
+            yield pa.StructArray.from_arrays([pa.array((lang for lang, _ in found), pa.string()),
+                                              pa.array((score for _, score in found), pa.float64())], ["lang_pred", "score"])
 
     found = docs.drop("lang_pred", "score").withColumn("__found", predict(F.col(text)))
     return found.withColumns({"lang_pred": F.col("__found.lang_pred"), "score": F.col("__found.score")}).drop("__found")

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,10 +193,10 @@ def main_text(html: str | None) -> str:
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``text`` and ``n_chars``; a map over rows, nothing is shuffled."""
-    @F.pandas_udf("string")
-    def article(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for htmls in batches:
-            yield htmls.map(main_text, na_action=None)
+    @F.arrow_udf("string")
+    def article(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for htmls in batches:  # one page at a time becomes a Python string
+            yield pa.array((main_text(h.as_py()) for h in htmls), pa.string())
 
     found = pages.drop("text", "n_chars").withColumn("text", article("html"))
     return found.withColumn("n_chars", F.char_length("text").cast("long")).drop("html")

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +64,10 @@ def fingerprint(text: str | None, shingle: int, seed: int) -> int:
 def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
     """``(doc_id, fp)`` for every row of ``docs(doc_id, text)``; one task holds one Arrow batch of texts."""
 
-    @F.pandas_udf("long")
-    def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([fingerprint(t, shingle, seed) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:  # one text at a time becomes a Python string
+            yield pa.array((fingerprint(t.as_py(), shingle, seed) for t in texts), pa.int64())
 
     return docs.select("doc_id", simhash(ascii_lower(F.col("text"))).alias("fp"))
 
