@@ -91,7 +91,7 @@ def define_topics(requests: DataFrame) -> DataFrame:
 
 def submission_json(requests: DataFrame) -> DataFrame:
     """The dictionary a submission saves: the newest request's topic and its pieces."""
-    newest = requests.agg(F.max_by(F.struct("request_id", "topic", "reply"), F.col("requested_at"))
+    newest = requests.agg(F.max_by(F.struct("request_id", "topic", "reply"), F.struct("requested_at", "request_id"))
                           .alias("r")).select("r.*")
     rows = define_topics(newest)
     return rows.groupBy("request_id", "topic").agg(
