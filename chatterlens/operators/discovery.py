@@ -6,6 +6,10 @@ grows with the corpus and every step is a join or aggregate.
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,3 +84,41 @@ def hot_topics(comments: DataFrame, start: str, end: str, k: int = 5) -> DataFra
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("comment_count").desc(), F.col("phrase").asc())))
     return ranked.select(F.col("rank").cast("int"), initcap_first("phrase").alias("topic"), "comment_count")
+
+
+def discover_topics(comments: DataFrame, k: int = 5, keywords: int = 10, vocabulary: int = 300) -> DataFrame:
+    """Learn ``k`` subjects from which phrases occur together: ``(topic, rank, keyword, correlation)``.
+
+    Among the ``vocabulary`` phrases that are in the most comments (but not in
+    most comments), the correlation of each two over all comments is measured.
+    A subject is named by the most frequent phrase that does not go with the
+    subjects before it, and every phrase belongs to the subject it goes with
+    best.  Fewer known phrases than subjects give no rows.
+    """
+    spark = comments.sparkSession
+    lists = comments.select(F.array_distinct(split_keywords("keywords")).alias("phrases")).filter("size(phrases) > 0")
+    lists = lists.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = lists.select(F.explode("phrases").alias("phrase")).groupBy("phrase").count()
+        known = [r["phrase"] for r in counts.filter((F.col("count") >= 2) & (F.col("count") <= lists.count() / 2))
+                 .orderBy(F.col("count").desc(), "phrase").limit(vocabulary).collect()]
+        if len(known) < k:
+            return spark.createDataFrame([], "topic string, rank int, keyword string, correlation double")
+        present = CountVectorizerModel.from_vocabulary(known, "phrases", "features").transform(lists)
+        together = np.nan_to_num(Correlation.corr(present, "features").first()[0].toArray())
+    finally:
+        lists.unpersist()
+    heads = [0]
+    while len(heads) < k:
+        nearest = together[:, heads].max(axis=1)
+        nearest[heads] = 2.0
+        apart = np.flatnonzero(nearest <= 0)
+        heads.append(int(apart[0] if len(apart) else nearest.argmin()))
+    of = together[:, heads].argmax(axis=1)
+    of[heads] = range(k)
+    found = []
+    for subject, head in enumerate(heads):
+        own = [i for i in np.flatnonzero(of == subject) if together[i, head] > 0 or i == head]
+        own.sort(key=lambda i: (i != head, -together[i, head], known[i]))
+        found += [(known[head], rank, known[i], float(together[i, head])) for rank, i in enumerate(own[:keywords], 1)]
+    return spark.createDataFrame(found, "topic string, rank int, keyword string, correlation double")

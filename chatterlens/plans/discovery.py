@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import count_class
-from chatterlens.operators.discovery import expand_topic, hot_topics, request_seeds
+from chatterlens.operators.discovery import discover_topics, expand_topic, hot_topics, request_seeds
 from chatterlens.operators.enrich import enrich_into
 from chatterlens.operators.history import latest_per_key
 from chatterlens.operators.topics import assign_topic_first
@@ -26,6 +26,11 @@ def hot_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_topics(current_comments(spark, tables_dir, ("keywords", "api_timestamp")), *PANEL_PERIOD, k=5)
 
 
+def discover_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five different subjects of the stored comments, each with its keywords, to suggest as topics."""
+    return discover_topics(current_comments(spark, tables_dir, ("keywords",)), k=5)
+
+
 def latest_feed_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The comments table a live job leaves: the last good message of each id."""
     return latest_per_key(feed_comments(spark, tables_dir), ["id"], ["msg_offset"])
