@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import count_class
-from chatterlens.plans import comments
+from chatterlens.plans import comments, ingest
 from chatterlens.plans.common import current_dictionary
 from chatterlens.operators.topics import assign_topic_first
 from chatterlens.sources.tables import read_table
@@ -50,3 +50,10 @@ def test_streamed_comments_reach_the_panels(spark, tables):
     first = rows(panels)
     assert first and first == rows(want)
     assert rows(end_to_end.live_comments_to_panels_job(spark, d)) == first
+
+
+def test_publishing_again_adds_no_message(spark, tmp_path):
+    messages = spark.createDataFrame([('{"id": "a"}',), ('{"id": "b"}',)], "value string")
+    for _ in range(2):
+        ingest.publish_feed(spark, messages, str(tmp_path / "feed"))
+    assert spark.read.text(str(tmp_path / "feed")).count() == 2
