@@ -15,15 +15,12 @@ Cowley, 2010), with stop words given as a table:
    Phrases are listed by score descending, then phrase descending, repeats
    kept; a comment without phrases gets null.
 
-Plan: phrases are found inside each row - tokens that are punctuation or
-stop words become break marks, and the text between marks is a phrase - with
-the stop-word list attached as a scalar-subquery column.  Phrase words are
-then exploded, a window on (comment, word) gives frequencies and degrees,
-and two aggregates score and rank the phrases.  Every window and aggregate
-is keyed by the comment first, so one hash partitioning by the comment key
-serves them all.  A stop list too long to attach to each row is joined
-instead (broadcast when small enough), with a running count of breaks over
-the tokens numbering the phrases.
+Plan: words are looked up in the stop list by a join (broadcast when the list
+is small), which turns stop words and punctuation into break marks; the text
+between marks is a phrase.  Phrase words are then exploded, a window on
+(comment, word) gives frequencies and degrees, and two aggregates score and
+rank the phrases.  Every window and aggregate is keyed by the comment first,
+so one hash partitioning by the comment key serves them all.
 """
 
 from __future__ import annotations
@@ -38,49 +35,27 @@ _WORD = r"^[\p{L}\p{N}_]+$"
 # A break mark between phrases; it cannot occur inside a word token.
 _BREAK = "\u0001"
 
-# Stop lists up to this many words are attached to each row.
-INLINE_STOP_WORDS_MAX = 10_000
 
-
-def _phrase_words_inline(texts: DataFrame, key: str, text_col: str, stop_words: DataFrame) -> DataFrame:
-    """``(__k, __pid, __phrase, __plen, tok)`` for every phrase word, phrases found inside each row."""
-    stops = stop_words.select(F.collect_set("word")).scalar()
-    base = texts.select(F.col(key).alias("__k"),
-                        F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(_TOKEN), 0).alias("__t")) \
-        .withColumn("__stops", stops)
-    marked = F.transform("__t", lambda t: F.when(t.rlike(_WORD) & ~F.array_contains(F.col("__stops"), t), t)
-                         .otherwise(F.lit(_BREAK)))
-    phrases = F.filter(F.split(F.array_join(marked, " "), f"(?: ?{_BREAK} ?)+"), lambda p: p != "")
-    found = base.select("__k", F.posexplode(phrases).alias("__pid", "__phrase")) \
-        .withColumn("__words", F.split("__phrase", " "))
-    return found.select("__k", "__pid", "__phrase", F.size("__words").alias("__plen"),
-                        F.explode("__words").alias("tok"))
-
-
-def _phrase_words_joined(texts: DataFrame, key: str, text_col: str, stop_words: DataFrame) -> DataFrame:
-    """``(__k, __pid, __phrase, __plen, tok)`` for every phrase word, numbered by a running count of breaks."""
+def _phrase_words(texts: DataFrame, key: str, text_col: str, stop_words: DataFrame) -> DataFrame:
+    """``(__k, __pid, __phrase, __plen, tok)`` for every phrase word."""
     tokens = texts.select(
         F.col(key).alias("__k"),
         F.posexplode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(_TOKEN), 0)).alias("pos", "tok"))
     stops = small(stop_words.select(F.col("word").alias("__stop")).distinct())
+    in_phrase = F.col("__stop").isNull() & F.col("tok").rlike(_WORD)
     marked = tokens.join(stops, F.col("tok") == F.col("__stop"), "left").select(
-        "__k", "pos", "tok",
-        (F.col("__stop").isNotNull() | ~F.col("tok").rlike(_WORD)).cast("int").alias("__break"))
-    running = Window.partitionBy("__k").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words = marked.withColumn("__pid", F.sum("__break").over(running)).filter(F.col("__break") == 0)
-    phrase = Window.partitionBy("__k", "__pid").orderBy("pos").rowsBetween(Window.unboundedPreceding,
-                                                                          Window.unboundedFollowing)
-    return words.select("__k", "__pid", F.array_join(F.collect_list("tok").over(phrase), " ").alias("__phrase"),
-                        F.count(F.lit(1)).over(phrase).alias("__plen"), "tok")
-
-
-def phrase_scores(texts: DataFrame, key: str, text_col: str, stop_words: DataFrame,
-                  inline_max: int = INLINE_STOP_WORDS_MAX) -> DataFrame:
+        "__k", F.struct("pos", F.when(in_phrase, F.col("tok")).otherwise(F.lit(_BREAK)).alias("tok")).alias("t"))
+    text = F.array_join(F.sort_array(F.collect_list("t"))["tok"], " ")  # one comment's words
+    phrases = F.filter(F.split("__text", f"(?: ?{_BREAK} ?)+"), lambda p: p != "")
+    found = marked.groupBy("__k").agg(text.alias("__text")).select("__k", F.posexplode(phrases).alias("__pid", "__phrase")) \
+        .withColumn("__words", F.split("__phrase", " "))
+    return found.select("__k", "__pid", "__phrase", F.size("__words").alias("__plen"),
+                        F.explode("__words").alias("tok"))
+
+
+def phrase_scores(texts: DataFrame, key: str, text_col: str, stop_words: DataFrame) -> DataFrame:
     """``(key, phrase_pos, phrase, score)``: every phrase occurrence of every row."""
-    if stop_words.limit(inline_max + 1).count() <= inline_max:
-        words = _phrase_words_inline(texts, key, text_col, stop_words)
-    else:
-        words = _phrase_words_joined(texts, key, text_col, stop_words)
+    words = _phrase_words(texts, key, text_col, stop_words)
     by_word = Window.partitionBy("__k", "tok")
     words = words.withColumn("__wscore", F.sum("__plen").over(by_word) / F.count(F.lit(1)).over(by_word))
     phrases = words.groupBy("__k", "__pid", "__phrase").agg(F.round(F.sum("__wscore"), 6).alias("score"))
@@ -88,20 +63,19 @@ def phrase_scores(texts: DataFrame, key: str, text_col: str, stop_words: DataFra
                           F.col("__phrase").alias("phrase"), "score")
 
 
-def ranked_phrases(texts: DataFrame, key: str, text_col: str, stop_words: DataFrame,
-                   inline_max: int = INLINE_STOP_WORDS_MAX) -> DataFrame:
+def ranked_phrases(texts: DataFrame, key: str, text_col: str, stop_words: DataFrame) -> DataFrame:
     """``(key, phrases)``: the ranked phrase array of each row that has phrases."""
-    scored = phrase_scores(texts, key, text_col, stop_words, inline_max)
+    scored = phrase_scores(texts, key, text_col, stop_words)
     return scored.groupBy(key).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("score", "phrase")), asc=False),
                     lambda x: x["phrase"]).alias("__phrases"))
 
 
 def extract_keywords(df: DataFrame, stop_words: DataFrame, key: str, text_col: str = "body",
-                     out: str = "keywords", inline_max: int = INLINE_STOP_WORDS_MAX) -> DataFrame:
+                     out: str = "keywords") -> DataFrame:
     """Add ``out``, the comma-joined ranked key phrases of ``text_col`` (null if none).
 
     ``key`` must identify rows uniquely.
     """
-    ranked = ranked_phrases(df.select(key, text_col), key, text_col, stop_words, inline_max)
+    ranked = ranked_phrases(df.select(key, text_col), key, text_col, stop_words)
     return df.join(ranked, key, "left").withColumn(out, F.array_join("__phrases", ",")).drop("__phrases")

@@ -115,7 +115,9 @@ def _assign(df: DataFrame, dictionary: DataFrame, keywords_col: str, key: str |
             first_only: bool) -> DataFrame:
     size = dictionary.limit(INLINE_DICTIONARY_MAX + 1).count()
     phrases = split_keywords(keywords_col)
-    if size <= INLINE_DICTIONARY_MAX or key is None:
+    if size > INLINE_DICTIONARY_MAX and key is None:
+        raise ValueError(f"a dictionary of more than {INLINE_DICTIONARY_MAX} keywords needs a unique key column")
+    if size <= INLINE_DICTIONARY_MAX:
         # The dictionary is a scalar subquery: computed once per query and
         # shipped with the plan, so labelling needs no shuffle at all.
         dmap = dictionary.select(F.map_from_entries(F.collect_list(F.struct("keyword", "topic")))).scalar()

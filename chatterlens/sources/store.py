@@ -7,12 +7,17 @@ by overwriting only the hash buckets of the key that hold changed rows
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-# Hash buckets of a keyed table; an upsert rewrites only touched buckets.
-KEY_BUCKETS = 64
+# An upsert rewrites only the hash buckets of the key that it touches.  A new
+# table gets a bucket for each BUCKET_ROWS rows, but at least LEAST_BUCKETS.
+BUCKET_ROWS = 1_000_000
+LEAST_BUCKETS = 64
+# The partition columns of a keyed table: its number of buckets, and the row's.
+_LAYOUT = ["__buckets", "__bucket"]
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
@@ -44,31 +49,37 @@ def files_state(spark: SparkSession, path: str) -> str:
         F.count("*"), F.sum("length"), F.unix_micros(F.max("modificationTime"))).first())
 
 
-def key_bucket(key: str, buckets: int = KEY_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    return df.withColumns({"__buckets": F.lit(buckets), "__bucket": F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")})
 
 
-def upsert_table(spark: SparkSession, path: str, merged_changes: DataFrame, key: str,
-                 buckets: int = KEY_BUCKETS) -> DataFrame:
+def upsert_table(spark: SparkSession, path: str, merged_changes: DataFrame, key: str) -> DataFrame:
     """Replace, in the keyed table at ``path``, the buckets that hold changed keys.
 
     ``merged_changes`` holds the new full rows of every changed key.  Rows
     of untouched buckets are not rewritten; the touched buckets are rebuilt
     from their old rows plus the changes, the change winning on its key.
     """
-    changes = merged_changes.withColumn("__bucket", key_bucket(key, buckets))
-    existing = read_if_exists(spark, path)
-    if existing is None:
-        write_table(changes, path, "overwrite", ["__bucket"])
-        return spark.read.parquet(path).drop("__bucket")
-    touched = [r[0] for r in changes.select("__bucket").distinct().collect()]
-    old = existing.filter(F.col("__bucket").isin(touched))
-    kept = old.join(changes.select(key), key, "left_anti")
-    rebuilt = kept.unionByName(changes.select(*kept.columns))
-    # The rebuilt buckets are staged first: they are read from the table
-    # they replace.
-    staged_path = f"{path}.__staged"
-    write_table(rebuilt, staged_path, "overwrite", ["__bucket"])
-    (spark.read.parquet(staged_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("__bucket").parquet(path))
-    return spark.read.parquet(path).drop("__bucket")
+    merged_changes = merged_changes.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        existing = read_if_exists(spark, path)
+        if existing is None:
+            buckets = max(LEAST_BUCKETS, -(-merged_changes.count() // BUCKET_ROWS))
+            # Each bucket is written by one task, as one file.
+            write_table(_bucketed(merged_changes, key, buckets).repartition("__bucket"), path, "overwrite", _LAYOUT)
+            return spark.read.parquet(path).drop(*_LAYOUT)
+        laid_out = existing.select("__buckets").first()
+        changes = _bucketed(merged_changes, key, laid_out[0] if laid_out else LEAST_BUCKETS)
+        touched = [r[0] for r in changes.select("__bucket").distinct().collect()]
+        old = existing.filter(F.col("__bucket").isin(touched))
+        kept = old.join(changes.select(key), key, "left_anti")
+        rebuilt = kept.unionByName(changes.select(*kept.columns)).repartition("__bucket")
+        # The rebuilt buckets are staged first: they are read from the table
+        # they replace.
+        staged_path = f"{path}.__staged"
+        write_table(rebuilt, staged_path, "overwrite", _LAYOUT)
+    finally:
+        merged_changes.unpersist()
+    (spark.read.parquet(staged_path).repartition("__bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*_LAYOUT).parquet(path))
+    return spark.read.parquet(path).drop(*_LAYOUT)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -94,6 +95,25 @@ def label_live(enriched: DataFrame, versions: DataFrame) -> DataFrame:
     return assign_topics_all(enriched, topic_dictionary(versions), "keywords", key="msg_offset")
 
 
+def land_whole(df: DataFrame, path: str, attempt: str) -> None:
+    """Write ``df`` to the folder ``path`` so that readers see all of its files or none.
+
+    The files are written to the new folder ``attempt``, which is then renamed;
+    the shared storage must rename folders in one step.  A folder that is there
+    already holds the same batch from before a restart and stays untouched, so
+    streams that read it lose no file.
+    """
+    context = df.sparkSession.sparkContext
+    target, source = (context._jvm.org.apache.hadoop.fs.Path(p) for p in (path, attempt))
+    fs = target.getFileSystem(context._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        return
+    df.write.parquet(attempt)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"cannot rename {attempt} to {path}")
+
+
 def land_batch(batch: DataFrame, batch_id: int, res: Resources, versions_reader: Callable[[], DataFrame],
                tables: LiveTables) -> None:
     """One micro-batch of the comment sink.
@@ -101,8 +121,7 @@ def land_batch(batch: DataFrame, batch_id: int, res: Resources, versions_reader:
     Bad messages go to the quarantine partition of the batch; good ones are
     enriched, labelled with the dictionary read now, stamped with the
     processing time and written to the batch's partition of the landing
-    log.  Both writes overwrite the batch's own partition, so a replay
-    lands once.
+    log.  A replayed batch lands once.
     """
     flagged = flag_bad_records(batch).persist()
     try:
@@ -115,7 +134,8 @@ def land_batch(batch: DataFrame, batch_id: int, res: Resources, versions_reader:
             enriched = enrich_comments(good, res, key="msg_offset", with_row_id=True)
             labelled = label_live(enriched, versions_reader())
             out = labelled.withColumn("ingest_timestamp", F.current_timestamp()).select(*LANDED_COLUMNS)
-            out.write.mode("overwrite").parquet(f"{tables.table('landed')}/batch={batch_id}")
+            land_whole(out, f"{tables.table('landed')}/batch={batch_id}",
+                       f"{tables.table('landing')}/{batch_id}-{uuid.uuid4().hex[:12]}")
         finally:
             good.unpersist()
     finally:
@@ -287,8 +307,12 @@ def start_labeller(feed: DataFrame, versions_reader: Callable[[], DataFrame], st
     The saved dictionaries are read again for every micro-batch.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        labelled = label_as_of(parse_comments(batch), versions_reader(), stop_words)
-        labelled.write.mode("overwrite").parquet(f"{tables.table('labels')}/batch={batch_id}")
+        good = parse_comments(batch).persist(StorageLevel.MEMORY_AND_DISK)  # several branches read it
+        try:
+            label_as_of(good, versions_reader(), stop_words).write.mode("overwrite") \
+                .parquet(f"{tables.table('labels')}/batch={batch_id}")
+        finally:
+            good.unpersist()
     return (feed.writeStream.foreachBatch(run).option("checkpointLocation", tables.checkpoint("labels"))
             .trigger(**(trigger or {})).start())
 
@@ -308,7 +332,8 @@ def late_messages(comments: DataFrame, delay_seconds: int = 60, block: int = 1 <
     before = blocks.withColumn("__prior", F.max("__bmax").over(
         Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1))).select("__block", "__prior")
     inner = Window.partitionBy("__block").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
-    scored = rows.join(small(before), "__block").withColumn("__inner", F.max("__t").over(inner))
+    # One row per block of a million offsets: a trillion messages make a million rows of 16 bytes.
+    scored = rows.join(F.broadcast(before), "__block").withColumn("__inner", F.max("__t").over(inner))
     high = F.greatest(F.col("__prior"), F.col("__inner"))
     return scored.withColumn("behind_seconds", high - F.col("__t")) \
         .filter(F.col("behind_seconds") > delay_seconds) \

@@ -13,7 +13,7 @@ from chatterlens.operators.topics import assign_topics_all, topic_dictionary
 from chatterlens.plans.discovery import latest_feed_comments
 from chatterlens.sources.tables import load_resources, read_table
 from chatterlens.streaming import jobs
-from chatterlens.streaming.live import LiveTables, read_feed_stream
+from chatterlens.streaming.live import LiveTables, land_batch, read_feed_stream
 from compare import assert_same, duck
 from data_folders import data_dir
 
@@ -67,6 +67,19 @@ def test_live_summaries_equal_batch_on_time_input(spark, tmp_path, tables):
         _rows(topic_keyword_summary(labelled), kcols)
 
 
+def test_a_replayed_batch_leaves_the_landed_files_alone(spark, tmp_path):
+    d = data_dir("odd")
+    tables = LiveTables(str(tmp_path / "live"))
+    batch = read_table(spark, d, "comment_messages")
+    land = lambda: land_batch(batch, 0, load_resources(spark, d), lambda: read_table(spark, d, "topic_versions"), tables)
+    files = lambda: sorted((tmp_path / "live" / "landed").rglob("*.parquet"))
+    land()
+    before = files()
+    land()
+    assert before and files() == before
+    assert spark.read.parquet(tables.landed_glob).count() == parse_comments(batch).count()
+
+
 def _dictionary_of(topic_json):
     import json
     out = {}

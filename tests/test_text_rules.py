@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import classify_sentiment, event_time, join_keywords, row_id, split_keywords
+from chatterlens.operators import topics
+from chatterlens.operators.dims import small
 from chatterlens.operators.keywords import extract_keywords
 from chatterlens.operators.sentiment import score_sentiment
 from chatterlens.operators.topics import assign_topic_first, assign_topics_all, topic_dictionary
@@ -98,8 +100,19 @@ def test_topic_worked_cases(spark):
                      3: ("other", None), 4: ("other", None), 5: ("other", None)}
     assert first == {1: ("energy", "power"), 2: ("energy", "power"), 3: ("other", None), 4: ("other", None),
                      5: ("other", None)}
-    joined = assign_topics_all(rows, dictionary, key="k")
-    assert {r.k: (r.topic, r.matched_keyword) for r in joined.collect()} == every
+
+
+def test_a_dictionary_too_long_for_the_rows_is_joined(spark, monkeypatch):
+    versions = spark.createDataFrame([(1, '{"energy": ["power", "solar"], "food": ["bread"]}')], "version_id bigint, topic_json string")
+    rows = spark.createDataFrame([(1, "bread,power,x"), (2, "power,power"), (3, "x"), (4, None)], "k int, keywords string")
+    dictionary = topic_dictionary(versions)
+    labels = lambda assign: {r.k: (r.topic, r.matched_keyword) for r in assign(rows, dictionary, key="k").collect()}
+    inline = labels(assign_topics_all), labels(assign_topic_first)
+    assert inline[0][1] == ("food,energy", "bread,power") and inline[1][1] == ("food", "bread")
+    monkeypatch.setattr(topics, "INLINE_DICTIONARY_MAX", 2)
+    assert (labels(assign_topics_all), labels(assign_topic_first)) == inline
+    with pytest.raises(ValueError):
+        assign_topics_all(rows, dictionary)
 
 
 def test_later_topic_wins_a_repeated_keyword(spark):
@@ -132,13 +145,20 @@ def test_phrase_list_round_trip(spark):
     assert [r.j for r in out] == ["solar power,wind", None, "a,a"]
 
 
-def test_joined_stop_list_path_gives_the_same_phrases(spark):
+def test_a_long_stop_list_gives_the_same_phrases(spark):
     d = data_dir("odd")
     bodies = read_table(spark, d, "comment_history").dropDuplicates(["uuid"]).select("uuid", "body")
     stops = read_table(spark, d, "stop_words")
-    inline = {r.uuid: r.keywords for r in extract_keywords(bodies, stops, "uuid").collect()}
-    joined = {r.uuid: r.keywords for r in extract_keywords(bodies, stops, "uuid", inline_max=1).collect()}
-    assert inline == joined
+    unused = spark.range(20_000).select(F.concat(F.lit("unusedword"), "id").alias("word"))
+    short = {r.uuid: r.keywords for r in extract_keywords(bodies, stops, "uuid").collect()}
+    long = {r.uuid: r.keywords for r in extract_keywords(bodies, stops.select("word").union(unused), "uuid").collect()}
+    assert any(short.values()) and short == long
+
+
+def test_only_tables_of_few_bytes_are_broadcast(spark):
+    rows = spark.range(100).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
+    hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert hinted(small(rows)) and not hinted(small(rows, max_bytes=50_000)) and not hinted(small(rows, max_bytes=1_000))
 
 
 def test_collapsed_dictionary_uses_the_first_topic_name(spark):
