@@ -6,9 +6,9 @@ template words are hash-joined.  For every alignment of a document with a
 question the values in the slots are then compared: a re-parameterised question
 puts the same new value wherever the question had the same old one.
 
-All windows of a question are indexed, but only every ``stride``-th window of a
-document is looked up: a shared run of ``window + stride - 1`` words or more
-always holds one of them.
+Every window of a document is looked up among all windows of the questions, so
+a shared run of ``window`` words is found wherever it stands.  The coverage is
+the part of the question's words that lie in shared windows.
 
 Defined results: null and empty texts match nothing, nor do questions of fewer
 than ``window`` words, which cannot be told from common phrases; repeated
@@ -21,10 +21,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.llm.common import broadcast_if_small
+from chatterlens.llm.common import BROADCAST_BYTES, broadcast_if_small, saved
 from chatterlens.sources.tables import read_table
 
-WINDOW, STRIDE = 8, 4
+WINDOW = 8
 # Units of measure and money that may follow a number.
 UNITS = ("km|cm|mm|m|miles?|feet|ft|inch(?:es)?|kg|mg|g|lbs?|pounds?|tons?|ml|l|lit(?:er|re)s?|gallons?|"
          "seconds?|minutes?|hours?|days?|weeks?|months?|years?|ms|s|h|percent|dollars?|euros?|cents?|usd|eur|mph|km/h|°[cf]")
@@ -52,42 +52,54 @@ def template(marked_text: Column) -> Column:
     return words(F.when(F.rlike(named, F.lit("[0-9]")), numbers).otherwise(named))
 
 
-def _windows(texts: DataFrame, window: int, stride: int) -> DataFrame:
-    """Add ``at`` (1-based), ``hash`` and ``values`` (the window's real words) for every window of ``__template``."""
+def _windows(texts: DataFrame, window: int) -> DataFrame:
+    """Add ``at`` (1-based) and ``hash`` for every window of ``__template``."""
     last = F.size("__template") - window + 1
-    starts = F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride)))
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last))
     return (texts.withColumn("at", F.explode(starts))
-            .withColumn("hash", F.xxhash64(F.slice("__template", F.col("at"), F.lit(window))))
-            .withColumn("values", F.slice(words(F.col("__marked")), F.col("at"), F.lit(window))))
+            .withColumn("hash", F.xxhash64(F.slice("__template", F.col("at"), F.lit(window)))))
 
 
 def _templated(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("__marked", marked(F.col("text"))).withColumn("__template", template(F.col("__marked")))
+    marked_texts = texts.withColumn("__marked", marked(F.col("text")))
+    return marked_texts.withColumns({"__template": template(F.col("__marked")), "__words": words(F.col("__marked"))})
 
 
-def find_questions(docs: DataFrame, questions: DataFrame, window: int = WINDOW, stride: int = STRIDE,
-                   coverage: float = 0.5) -> DataFrame:
+def _covered(starts: Column, window: int) -> Column:
+    """How many words lie in the windows that begin at ``starts``."""
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + window - 1)))))
+
+
+def find_questions(docs: DataFrame, questions: DataFrame, window: int = WINDOW, coverage: float = 0.5) -> DataFrame:
     """``(doc_id, item_id, coverage, verbatim)`` for each document that holds at least that part of a question."""
-    items = _templated(questions.select("item_id", "text").filter("text IS NOT NULL").distinct())
-    items = (_windows(items, window, 1).groupBy("item_id", "hash")
-             .agg(F.min(F.struct("at", "values", F.size("__template").alias("n"))).alias("item")))
-    # A window is a hash, two numbers and eight words.
-    items = broadcast_if_small(items, row_bytes=256)
-    found = _windows(_templated(docs.select("doc_id", "text")), window, stride).select("doc_id", "at", "hash", "values")
-    slot = F.zip_with("item.values", "values", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+    values = F.slice("__words", F.col("at"), F.lit(window))
+    items = _windows(_templated(questions.select("item_id", "text").filter("text IS NOT NULL").distinct()), window)
+    items = saved(items.select("item_id", "hash", F.col("at").alias("item_at"), F.size("__template").alias("n"),
+                               values.alias("item_values")), "question-windows")
+    found = _windows(_templated(docs.select("doc_id", "text")), window)
+    # Hashes alone fit where whole windows do not; then only windows that some question has are shuffled.
+    hashes, most = items.select("hash").distinct(), BROADCAST_BYTES // 32
+    if hashes.limit(most + 1).count() <= most:
+        found = found.join(F.broadcast(hashes), "hash", "left_semi")
+    found = found.select("doc_id", "at", "hash", values.alias("values"))
+    slot = F.zip_with("item_values", "values", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
     slots = F.filter(slot, lambda s: F.rlike(s["old"], F.lit(r"^([\x01\x02].*|[0-9]+)$")))
-    # A question aligned with a document has at most its own number of windows.
-    aligned = (found.join(items, "hash")
-               .select("doc_id", "item_id", (F.col("at") - F.col("item.at")).alias("shift"), "at",
-                       F.col("item.n").alias("n"), slots.alias("slots"))
+    # A question aligned with a document has at most its own number of windows, each a hash, two numbers and eight words.
+    aligned = (found.join(broadcast_if_small(items, row_bytes=256), "hash")
+               .select("doc_id", "item_id", "n", (F.col("at") - F.col("item_at")).alias("shift"), "at", "item_at",
+                       slots.alias("slots"))
                .groupBy("doc_id", "item_id", "n", "shift")
-               .agg(F.size(F.collect_set("at")).alias("windows"),
-                    F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots")))
+               .agg(F.collect_set("at").alias("at"), F.collect_set("item_at").alias("item_at"),
+                    F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
     consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.old")))
-    part = F.least(F.lit(1.0), F.sum((F.col("windows") - 1) * stride + window) / F.first("n"))
+    same = F.forall("slots", lambda s: s["old"] == s["new"])
+    covered = lambda starts: _covered(F.flatten(F.collect_list(starts)), window)
+    # A phrase that only one side repeats counts once.
+    part = F.least(covered(F.col("item_at")), covered(F.col("at"))) / F.first("n")
     return (aligned.filter(consistent)
             .groupBy("doc_id", "item_id")
-            .agg(part.alias("coverage"), F.every(F.forall("slots", lambda s: s["old"] == s["new"])).alias("verbatim"))
+            .agg(part.alias("coverage"),
+                 (covered(F.when(same, F.col("item_at"))) == covered(F.col("item_at"))).alias("verbatim"))
             .filter(F.col("coverage") >= coverage))
 
 

@@ -119,3 +119,14 @@ def test_questions_are_found_with_other_values(table):
     assert decontaminate.find_questions(rows, questions.filter("false")).count() == 0
 
 
+def test_questions_are_found_wherever_they_stand(table):
+    short = "which small river runs past the old mill"
+    long = "the tall keeper of the white lighthouse counts eleven grey ships that sail slowly towards the northern harbour every morning"
+    changed = long.replace("grey", "green")
+    texts = [" ".join(["filler"] * before + [text, "end"]) for text in (short, changed) for before in range(4)]
+    # A phrase of the question that a document repeats is no more of the question.
+    texts.append("and ".join(["the tall keeper of the white lighthouse counts "] * 4))
+    questions = table([(1, short), (2, long)], "item_id long, text string")
+    found = decontaminate.find_questions(table(list(enumerate(texts)), "doc_id long, text string"), questions).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, 1 + i // 4) for i in range(8)}
+    assert {r.coverage for r in found if r.item_id == 2} == {19 / 20}
