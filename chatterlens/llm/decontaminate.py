@@ -1,7 +1,7 @@
 """Find benchmark questions in documents, also with other numbers, names or units put in.
 
 Both sides are turned into templates: numbers, units after a number, and names
-(capitalised words inside a sentence) become typed placeholders.  Windows of
+(capitalised words but common function words) become typed placeholders.  Windows of
 template words are hash-joined.  For every alignment of a document with a
 question the values in the slots are then compared: a re-parameterised question
 puts the same new value wherever the question had the same old one.
@@ -30,6 +30,14 @@ UNITS = ("km|cm|mm|m|miles?|feet|ft|inch(?:es)?|kg|mg|g|lbs?|pounds?|tons?|ml|l|
          "seconds?|minutes?|hours?|days?|weeks?|months?|years?|ms|s|h|percent|dollars?|euros?|cents?|usd|eur|mph|km/h|°[cf]")
 # Markers in front of a unit and of a name; neither is part of any word.
 _UNIT, _NAME = "\x01", "\x02"
+# Words that are capitalised for their place, not as names.
+FUNCTION_WORDS = (
+    "an|the|this|that|these|those|he|she|it|they|we|you|his|her|its|their|our|your|my|who|whom|whose|what|which|when|where|why|how|"
+    "if|then|and|or|but|so|as|at|by|for|from|in|into|of|on|to|with|after|before|during|each|every|all|both|some|no|not|there|"
+    "is|are|was|were|do|does|did|has|have|had|can|could|would|should|find|given|suppose|let")
+# A word in capitals alone is a name only next to other writing, not within a line of capitals.
+_CAPITALISED = (rf"(?=\p{{Lu}}\p{{L}})(?<![\p{{L}}\p{{N}}\x01])(?!(?i:{FUNCTION_WORDS})(?!\p{{L}}))"
+                r"(\p{Lu}\p{L}*\p{Ll}\p{L}*|(?<=[\p{Ll}\p{N},;:] )\p{Lu}+|\p{Lu}+(?=['’ ][\p{Ll}\p{N}]))")
 _WORD = r"[\p{L}\p{N}\x01\x02]+"
 
 
@@ -38,7 +46,7 @@ def marked(text: Column) -> Column:
     digits = F.regexp_replace(text, r"(?<=[0-9])[.,:/](?=[0-9])", "")
     digits = F.regexp_replace(digits, rf"(?i)(?<=[0-9])\s?({UNITS})(?![\p{{L}}\p{{N}}])", f" {_UNIT}$1")
     plain = F.when(F.rlike(text, F.lit("[0-9]")), digits).otherwise(text)
-    return F.lower(F.regexp_replace(plain, r"(?=\p{Lu})(?<=[\p{Ll}\p{N},;:] )(\p{Lu}\p{L}+)", f"{_NAME}$1"))
+    return F.lower(F.regexp_replace(plain, _CAPITALISED, f"{_NAME}$1"))
 
 
 def words(marked_text: Column) -> Column:

@@ -130,3 +130,12 @@ def test_questions_are_found_wherever_they_stand(table):
     found = decontaminate.find_questions(table(list(enumerate(texts)), "doc_id long, text string"), questions).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(i, 1 + i // 4) for i in range(8)}
     assert {r.coverage for r in found if r.item_id == 2} == {19 / 20}
+
+
+def test_names_that_begin_a_sentence_may_differ(table):
+    question = "Anna has 12 apples. Ben has 7 pears. Carla has 3 plums. Who has most fruit?"
+    texts = [question.replace("Anna", "Dora").replace("Ben", "Emil").replace("Carla", "Fay"), f"Task: {question}",
+             question.replace("Ben", "Anna"), "WHO HAS MOST OF THE FRUIT IN THIS TOWN TODAY"]
+    found = decontaminate.find_questions(table(list(enumerate(texts)), "doc_id long, text string"),
+                                         table([(1, question)], "item_id long, text string"))
+    assert {r.doc_id: r.verbatim for r in found.collect()} == {0: False, 1: True, 2: False}
