@@ -7,6 +7,7 @@ the manner of Weninger et al., "CETR", 2010): long running text and the rest.
 The innermost region that holds the running text is the article, and all its
 blocks are kept, short ones too, except elements that say themselves that they
 are something else: menus, adverts, forms, notices, reader comments and the like.
+A class or id is only a hint of that: it is not believed of most of the page's text.
 
 Defined results: a null or empty page, or one without text, gives an empty
 text; unclosed and misnested tags are closed as browsers close them; repeated
@@ -40,12 +41,16 @@ OTHER_TAGS = frozenset(
     "aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
     "textarea title video".split())
 OTHER_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+# Inline elements; one that is named as something other than the article is left out at once.
+INLINE = frozenset("a abbr b bdi bdo cite code em font i ins kbd label mark q s small span strong sub sup time tt u var".split())
 # Words in a class or id that name something other than the article.
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice outbrain pager pagination popup "
     "promo promoted promotion recommended related replies respond share sharing sidebar signup social sponsor sponsored "
     "subscribe taboola widget widgets".split())
+# Of these, the ones for what readers wrote, which may be longer than the article.
+READER_NAMES = frozenset("comment comments disqus replies respond".split())
 HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DECLARATIONS = re.compile(r"<!\[[^>]*>?")
@@ -53,15 +58,21 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 MOST_OF_TEXT = 0.9
 
 
+def words_of(name: str) -> set[str]:
+    return {n.lower() for n in _NAMES.findall(name)}
+
+
 class _Lines(HTMLParser):
     """Collects ``(text, tags, region, heading)`` per block outside the elements that are no article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, region, whether it is left out
+        self.open: list[tuple[str, int, bool, bool]] = []  # tag, region, whether it is left out, whether its name is a hint
         self.names: Counter[str] = Counter()
         self.parents, self.region_tags = [0], [""]
+        self.region_hints: list[frozenset[str]] = [frozenset()]  # per region, its class and id names that speak against it
         self.lines: list[tuple[str, int, int, bool]] = []
+        self.titles: list[int] = []  # the region of each first-level heading
         self.pieces: list[str] = []
         self.tags = 0
 
@@ -76,6 +87,8 @@ class _Lines(HTMLParser):
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag`` and all within it."""
         while self.names[tag]:
+            if self.open[-1][3]:
+                self._flush()
             name = self.open.pop()[0]
             self.names[name] -= 1
             if name == tag:
@@ -91,8 +104,14 @@ class _Lines(HTMLParser):
             return True
         if "hidden" in given or given.get("aria-hidden") == "true" or _HIDDEN.search(given.get("style", "")):
             return True
-        names = {n.lower() for n in _NAMES.findall(f"{given.get('class', '')} {given.get('id', '')}")}
-        return given.get("role") in OTHER_ROLES or not names.isdisjoint(OTHER_NAMES)
+        return given.get("role") in OTHER_ROLES
+
+    def _hints(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        """The names in the element's class and id that hold a word for something other than the article."""
+        if tag in ("html", "body", "main"):
+            return frozenset()
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id")).split()
+        return frozenset(n for n in names if not words_of(n).isdisjoint(OTHER_NAMES))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -109,14 +128,22 @@ class _Lines(HTMLParser):
             self.pieces.append(" ")
         if tag in VOID:
             return
-        region, out = (self.open[-1][1:] if self.open else (0, False))
+        region, out = (self.open[-1][1:3] if self.open else (0, False))
         out = out or self._left_out(tag, attrs)
-        if tag in REGIONS and not out:
+        hints = frozenset() if out else self._hints(tag, attrs)
+        if hints and tag in INLINE:
+            hints, out = frozenset(), True
+        if hints:
+            self._flush()
+        if (tag in REGIONS or hints) and not out:
             self.parents.append(region)
             self.region_tags.append(tag)
+            self.region_hints.append(hints)
             region = len(self.parents) - 1
-        self.open.append((tag, region, out))
+        self.open.append((tag, region, out, bool(hints)))
         self.names[tag] += 1
+        if tag == "h1" and not out:
+            self.titles.append(region)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -155,6 +182,52 @@ def running_text(ratios: np.ndarray) -> np.ndarray:
     return upper
 
 
+def _sums(parser: _Lines, regions: list[int], amounts: np.ndarray) -> np.ndarray:
+    """The lines' amounts summed over each region with all regions in it."""
+    held = np.zeros(len(parser.parents))
+    np.add.at(held, np.array(regions, dtype=int), amounts)
+    # Regions are numbered in page order, so a region's parent has a smaller number.
+    for region in range(len(held) - 1, 0, -1):
+        held[parser.parents[region]] += held[region]
+    return held
+
+
+def _article_lines(parser: _Lines) -> list[tuple[str, int, int, bool]]:
+    """The lines outside the elements whose names tell that they are something else.
+
+    A name says nothing if the elements that bear it hold most of the running
+    text, as layout wrappers do.  Readers' comments may do so too; their names
+    count unless the page's title or all its text is in there.
+    """
+    texts, tags, regions, _ = zip(*parser.lines)
+    length = np.array([len(text) for text in texts], dtype=np.float64)
+    held = _sums(parser, list(regions), length * running_text(length / np.maximum(1, tags)))
+    everything = _sums(parser, list(regions), length)
+    titles = _sums(parser, parser.titles, np.ones(len(parser.titles)))
+    above: list[frozenset[str]] = [frozenset()]
+    share, whole = Counter(), Counter()
+    for region in range(1, len(held)):
+        outer = above[parser.parents[region]]
+        for name in parser.region_hints[region] - outer:
+            share[name] += held[region] / held[0]
+            whole[name] += titles[region] > 0 or everything[region] == everything[0]
+        above.append(outer | parser.region_hints[region])
+    void = {name for name, part in share.items()
+            if part > 0.5 and (words_of(name).isdisjoint(READER_NAMES) or whole[name])}
+    out = [False]
+    for region in range(1, len(held)):
+        hints = parser.region_hints[region]
+        out.append(out[parser.parents[region]] or bool(hints) and hints.isdisjoint(void))
+    kept, passed = [], 0
+    for text, n, region, heading in parser.lines:
+        if out[region]:
+            passed += n
+        else:
+            kept.append((text, n + passed, region, heading))
+            passed = 0
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by an empty line."""
     if not html:
@@ -163,17 +236,13 @@ def main_text(html: str | None) -> str:
     parser.feed(_DECLARATIONS.sub("", html))
     parser.close()
     parser._flush()
-    lines = parser.lines
+    lines = _article_lines(parser) if parser.lines else []
     if not lines:
         return ""
     texts, tags, regions, headings = zip(*lines)
     length = np.array([len(text) for text in texts], dtype=np.float64)
     content = running_text(length / np.maximum(1, tags))
-    # Regions are numbered in page order, so a region's parent has a smaller number.
-    held = np.zeros(len(parser.parents))
-    np.add.at(held, list(regions), length * content)
-    for region in range(len(held) - 1, 0, -1):
-        held[parser.parents[region]] += held[region]
+    held = _sums(parser, list(regions), length * content)
     large = np.flatnonzero(held >= MOST_OF_TEXT * held[0])
     marked = [r for r in large if parser.region_tags[r] in ARTICLES]
     chosen = int(marked[-1] if marked else large[-1])

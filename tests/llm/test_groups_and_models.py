@@ -137,6 +137,18 @@ def test_page_text_keeps_the_article_alone(table):
     assert got == {1: "\n\n".join(TEXT), 2: "\n\n".join(["H", ("word " * 50).strip(), "End"]), 3: "", 4: "", 5: "", 6: "just text"}
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "elementor-widget-container", "post comments-open"])
+def test_names_of_layout_wrappers_do_not_hide_the_article(name):
+    long = "word " * 60
+    page = f"<body><div class='{name}'><h2>H</h2><p>{long}</p><p>{long}</p><div class='sidebar'>Other</div></div></body>"
+    assert page_text.main_text(page).split("\n\n") == ["H", long.strip(), long.strip()]
+
+
+def test_long_comments_of_readers_are_left_out():
+    page = f"<body><h1>H</h1><p>{'word ' * 60}</p><div class='comments'>{('<p>' + 'reader ' * 60) * 5}</div></body>"
+    assert page_text.main_text(page).split("\n\n") == ["H", ("word " * 60).strip()]
+
+
 def test_url_rules_and_judgement(spark, table):
     urls = ["http://EXAMPLE.org/es/1", "http://a.example.org/en/12", "https://example.org", "http://x.com/de/1?q", "http://notorg/", None, "no url",
             "http://cheap-casino-pills.example.net/win", "http://www.botanics.example.net/en/4"]
