@@ -4,7 +4,8 @@ The standard library's streaming parser turns a page into lines, one per block
 element, each with its text and its number of tags.  The ratio of text to tags,
 smoothed by a Gaussian over neighbouring lines, is split into two clusters (in
 the manner of Weninger et al., "CETR", 2010): long running text and the rest.
-The innermost region that holds the running text is the article, and all its
+The article is the innermost region that holds the running text, with the
+paragraphs and headings next to it up to a menu or another such element.  All its
 blocks are kept, short ones too, except elements that say themselves that they
 are something else: menus, adverts, forms, notices, reader comments and the like.
 A class or id is only a hint of that: it is not believed of most of the page's text.
@@ -20,6 +21,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +54,8 @@ OTHER_NAMES = frozenset(
 # Of these, the ones for what readers wrote, which may be longer than the article.
 READER_NAMES = frozenset("comment comments disqus replies respond".split())
 HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
+# Elements of other content that end an article next to them; embedded ones may stand within it.
+ENDS = frozenset("aside dialog footer form header menu nav".split())
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DECLARATIONS = re.compile(r"<!\[[^>]*>?")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -62,8 +66,17 @@ def words_of(name: str) -> set[str]:
     return {n.lower() for n in _NAMES.findall(name)}
 
 
+class Line(NamedTuple):
+    text: str
+    tags: int
+    region: int
+    heading: bool
+    prose: bool  # has words outside links
+    cut: bool  # an element that is no article stands before it
+
+
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, region, heading)`` per block outside the elements that are no article."""
+    """Collects a line per block outside the elements that are no article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -71,7 +84,8 @@ class _Lines(HTMLParser):
         self.names: Counter[str] = Counter()
         self.parents, self.region_tags = [0], [""]
         self.region_hints: list[frozenset[str]] = [frozenset()]  # per region, its class and id names that speak against it
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[Line] = []
+        self.prose = self.cut = False
         self.titles: list[int] = []  # the region of each first-level heading
         self.pieces: list[str] = []
         self.tags = 0
@@ -80,8 +94,9 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self.pieces).split())
         if text:
             region = self.open[-1][1] if self.open else 0
-            self.lines.append((text, self.tags, region, any(self.names[h] for h in HEADINGS)))
-            self.tags = 0
+            self.lines.append(Line(text, self.tags, region, any(self.names[h] for h in HEADINGS), self.prose, self.cut))
+            self.tags, self.cut = 0, False
+        self.prose = False
         self.pieces.clear()
 
     def _close(self, tag: str) -> None:
@@ -129,7 +144,9 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         region, out = (self.open[-1][1:3] if self.open else (0, False))
-        out = out or self._left_out(tag, attrs)
+        if not out and self._left_out(tag, attrs):
+            out = True
+            self.cut |= tag in ENDS or dict(attrs).get("role") in OTHER_ROLES
         hints = frozenset() if out else self._hints(tag, attrs)
         if hints and tag in INLINE:
             hints, out = frozenset(), True
@@ -163,6 +180,7 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.pieces.append(data)
+            self.prose |= not self.names["a"] and any(map(str.isalnum, data))
 
 
 def running_text(ratios: np.ndarray) -> np.ndarray:
@@ -192,14 +210,14 @@ def _sums(parser: _Lines, regions: list[int], amounts: np.ndarray) -> np.ndarray
     return held
 
 
-def _article_lines(parser: _Lines) -> list[tuple[str, int, int, bool]]:
+def _article_lines(parser: _Lines) -> list[Line]:
     """The lines outside the elements whose names tell that they are something else.
 
     A name says nothing if the elements that bear it hold most of the running
     text, as layout wrappers do.  Readers' comments may do so too; their names
     count unless the page's title or all its text is in there.
     """
-    texts, tags, regions, _ = zip(*parser.lines)
+    texts, tags, regions = zip(*(line[:3] for line in parser.lines))
     length = np.array([len(text) for text in texts], dtype=np.float64)
     held = _sums(parser, list(regions), length * running_text(length / np.maximum(1, tags)))
     everything = _sums(parser, list(regions), length)
@@ -218,13 +236,13 @@ def _article_lines(parser: _Lines) -> list[tuple[str, int, int, bool]]:
     for region in range(1, len(held)):
         hints = parser.region_hints[region]
         out.append(out[parser.parents[region]] or bool(hints) and hints.isdisjoint(void))
-    kept, passed = [], 0
-    for text, n, region, heading in parser.lines:
-        if out[region]:
-            passed += n
+    kept, passed, cut = [], 0, False
+    for line in parser.lines:
+        if out[line.region]:
+            passed, cut = passed + line.tags, True
         else:
-            kept.append((text, n + passed, region, heading))
-            passed = 0
+            kept.append(line._replace(tags=line.tags + passed, cut=line.cut or cut))
+            passed, cut = 0, False
     return kept
 
 
@@ -239,25 +257,28 @@ def main_text(html: str | None) -> str:
     lines = _article_lines(parser) if parser.lines else []
     if not lines:
         return ""
-    texts, tags, regions, headings = zip(*lines)
+    texts, tags, regions, _, prose, _ = zip(*lines)
     length = np.array([len(text) for text in texts], dtype=np.float64)
     content = running_text(length / np.maximum(1, tags))
+    if (content & prose).any():  # lines of links beside long text have high smoothed ratios too
+        content &= prose
     held = _sums(parser, list(regions), length * content)
-    large = np.flatnonzero(held >= MOST_OF_TEXT * held[0])
-    marked = [r for r in large if parser.region_tags[r] in ARTICLES]
-    chosen = int(marked[-1] if marked else large[-1])
+    marked = [r for r in np.flatnonzero(held >= MOST_OF_TEXT * held[0]) if parser.region_tags[r] in ARTICLES]
+    whole = np.flatnonzero(held >= held[0] * (1 - 1e-9))
+    chosen = int(marked[-1] if marked else whole[-1])
     inside = np.zeros(len(held), dtype=bool)
     for region in range(len(held)):
         inside[region] = region == chosen or (region > 0 and inside[parser.parents[region]])
-    kept = inside[list(regions)]
-    if parser.region_tags[chosen] in ("", "body"):
-        # No element holds the article alone: it reaches from its headings and first running text to its last.
-        at = np.flatnonzero(kept & content)
-        first = at[0]
-        while first > 0 and headings[first - 1]:
+    # No element may hold the article alone: then it reaches from its first running text to its last.
+    alone = parser.region_tags[chosen] not in ("", "body")
+    at = np.flatnonzero(inside[list(regions)] & (alone | content))
+    first, last = at[0], at[-1]
+    if not marked:
+        while first > 0 and not lines[first].cut and (lines[first - 1].heading or lines[first - 1].prose):
             first -= 1
-        kept[:first] = kept[at[-1] + 1:] = False
-    return "\n\n".join(text for text, keep in zip(texts, kept) if keep)
+        while last + 1 < len(lines) and not lines[last + 1].cut and lines[last + 1].prose:
+            last += 1
+    return "\n\n".join(texts[first:last + 1])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -149,6 +149,22 @@ def test_long_comments_of_readers_are_left_out():
     assert page_text.main_text(page).split("\n\n") == ["H", ("word " * 60).strip()]
 
 
+@pytest.mark.parametrize("page", [
+    "<div id=story><div><p>{long}</p><p>{long}</p></div><p>Short end.</p></div>",
+    "<div><div>{long}</div><div>{long}</div><div>Short end.</div></div>",
+    "<p>{long}</p><p>{long}</p><p>Short end.</p>",
+])
+def test_short_paragraphs_next_to_the_running_text_stay(page):
+    long = "word " * 60
+    found = page_text.main_text(f"<body><nav>Menu</nav><ul><li><a>Home</a></ul>{page.format(long=long)}<footer>F</footer><p>Imprint</p>")
+    assert found.split("\n\n") == [long.strip(), long.strip(), "Short end."]
+
+
+def test_one_very_long_paragraph_does_not_hide_the_others():
+    texts = ["First words.", "A few more words of the text.", "word " * 2000 + "end", "The last words."]
+    assert page_text.main_text("<body>" + "".join(f"<div>{t}</div>" for t in texts)).split("\n\n") == texts
+
+
 def test_url_rules_and_judgement(spark, table):
     urls = ["http://EXAMPLE.org/es/1", "http://a.example.org/en/12", "https://example.org", "http://x.com/de/1?q", "http://notorg/", None, "no url",
             "http://cheap-casino-pills.example.net/win", "http://www.botanics.example.net/en/4"]
