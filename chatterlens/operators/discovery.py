@@ -6,10 +6,7 @@ grows with the corpus and every step is a join or aggregate.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,39 +83,47 @@ def hot_topics(comments: DataFrame, start: str, end: str, k: int = 5) -> DataFra
     return ranked.select(F.col("rank").cast("int"), initcap_first("phrase").alias("topic"), "comment_count")
 
 
-def discover_topics(comments: DataFrame, k: int = 5, keywords: int = 10, vocabulary: int = 300) -> DataFrame:
+def discover_topics(comments: DataFrame, k: int = 5, keywords: int = 10, support: float = 1e-4) -> DataFrame:
     """Learn ``k`` subjects from which phrases occur together: ``(topic, rank, keyword, correlation)``.
 
-    Among the ``vocabulary`` phrases that are in the most comments (but not in
-    most comments), the correlation of each two over all comments is measured.
-    A subject is named by the most frequent phrase that does not go with the
-    subjects before it, and every phrase belongs to the subject it goes with
-    best.  Fewer known phrases than subjects give no rows.
+    Every phrase counts that is in at least two comments and the ``support``
+    part of them, but not in most.  A subject is named by the most frequent
+    phrase that does not go with the subjects before it, by correlation over
+    all comments, and every phrase belongs to the subject it goes with best.
+    Fewer such phrases than subjects give no rows.
     """
     spark = comments.sparkSession
     lists = comments.select(F.array_distinct(split_keywords("keywords")).alias("phrases")).filter("size(phrases) > 0")
     lists = lists.persist(StorageLevel.MEMORY_AND_DISK)
+    heads: list[tuple[str, int]] = []
     try:
-        counts = lists.select(F.explode("phrases").alias("phrase")).groupBy("phrase").count()
-        known = [r["phrase"] for r in counts.filter((F.col("count") >= 2) & (F.col("count") <= lists.count() / 2))
-                 .orderBy(F.col("count").desc(), "phrase").limit(vocabulary).collect()]
-        if len(known) < k:
-            return spark.createDataFrame([], "topic string, rank int, keyword string, correlation double")
-        present = CountVectorizerModel.from_vocabulary(known, "phrases", "features").transform(lists)
-        together = np.nan_to_num(Correlation.corr(present, "features").first()[0].toArray())
+        n = lists.count()
+        while True:
+            both = [F.array_contains("phrases", head).cast("long").alias(f"__{i}") for i, (head, _) in enumerate(heads)]
+            counts = (lists.select(F.explode("phrases").alias("phrase"), *both).groupBy("phrase")
+                      .agg(F.count(F.lit(1)).alias("count"), *[F.sum(f"__{i}").alias(f"__{i}") for i in range(len(heads))])
+                      .filter((F.col("count") >= max(2, support * n)) & (F.col("count") <= n / 2)))
+            having = F.col("count").cast("double")
+            scores = [(n * F.col(f"__{i}") - having * size) / F.sqrt(having * (n - having) * size * (n - size))
+                      for i, (_, size) in enumerate(heads)]
+            if len(heads) == k:
+                break
+            nearest = F.array_max(F.array(F.lit(0.0), *scores))
+            head = (counts.filter(~F.col("phrase").isin([h for h, _ in heads]))
+                    .orderBy(nearest, F.col("count").desc(), "phrase").select("phrase", "count").first())
+            if head is None:
+                return spark.createDataFrame([], "topic string, rank int, keyword string, correlation double")
+            heads.append(tuple(head))
+        names = F.array(*[F.lit(head) for head, _ in heads])
+        itself = F.array_position(names, F.col("phrase")).cast("int")
+        scored = counts.select("phrase", F.array(*scores).alias("scores"), itself.alias("itself"))
+        best = F.array_position("scores", F.array_max("scores")).cast("int")
+        scored = scored.withColumn("of", F.when(F.col("itself") > 0, F.col("itself")).otherwise(best))
+        scored = scored.select("phrase", "of", "itself", F.element_at("scores", F.col("of")).alias("correlation"))
+        order = [F.col("itself").desc(), F.col("correlation").desc(), F.col("phrase").asc()]
+        top = newest_per_group(scored.filter("correlation > 0 OR itself > 0"), "of", order, keywords, ["phrase"], rank_col="rank")
+        found = [(heads[r["of"] - 1][0], r["rank"], r["phrase"], r["correlation"])
+                 for r in sorted(top.collect(), key=lambda r: (r["of"], r["rank"]))]
     finally:
         lists.unpersist()
-    heads = [0]
-    while len(heads) < k:
-        nearest = together[:, heads].max(axis=1)
-        nearest[heads] = 2.0
-        apart = np.flatnonzero(nearest <= 0)
-        heads.append(int(apart[0] if len(apart) else nearest.argmin()))
-    of = together[:, heads].argmax(axis=1)
-    of[heads] = range(k)
-    found = []
-    for subject, head in enumerate(heads):
-        own = [i for i in np.flatnonzero(of == subject) if together[i, head] > 0 or i == head]
-        own.sort(key=lambda i: (i != head, -together[i, head], known[i]))
-        found += [(known[head], rank, known[i], float(together[i, head])) for rank, i in enumerate(own[:keywords], 1)]
     return spark.createDataFrame(found, "topic string, rank int, keyword string, correlation double")

@@ -18,5 +18,14 @@ def test_subjects_are_told_apart(spark):
     assert sorted(sorted(words) for words in found.values()) == sorted(sorted(s.split()) for s in SUBJECTS)
 
 
+def test_keywords_come_from_all_phrases(spark):
+    # Made up for the test: a rarer phrase than 400 others goes with one subject alone.
+    rows = [(str(i), SUBJECTS[i % 5].split()[0]) for i in range(2000)]
+    rows += [(f"p{i}", "sun,solar") for i in range(4)]
+    rows += [(f"f{i}", f"filler{i % 400}") for i in range(2000)]
+    found = discover_topics(spark.createDataFrame(rows, "id string, keywords string")).collect()
+    assert ("sun", "solar") in {(r.topic, r.keyword) for r in found}
+
+
 def test_few_comments_give_no_subjects(spark):
     assert discover_topics(spark.createDataFrame([("a", "x,y")], "id string, keywords string")).count() == 0
