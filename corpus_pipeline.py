@@ -6,14 +6,19 @@ written to shared storage and read back as the next stage's documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.llm import decontaminate, language, mixing, personal_data, simhash
-from chatterlens.llm.common import saved
+from chatterlens.llm.common import row_key, saved
 from chatterlens.sources.tables import read_table
 
 
+def row_id() -> Column:
+    """Tells rows apart by id and text; it is never null, and rows without an id sort last."""
+    return F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id"), row_key("text").alias("text_key"))
+
+
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose language can be told and name it in ``lang`` where no label was given."""
     model = language.train(docs.select("text", "lang"))
@@ -23,18 +28,20 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    surplus = groups.groupBy("doc_id").agg(F.min("component_id").alias("first_id"), F.count("*").alias("n"))
-    surplus = saved(surplus.filter("n > 1 OR doc_id > first_id"), "surplus-documents")
-    # An id that is kept but occurs in several rows keeps one of them.
-    repeated = docs.join(surplus.filter("doc_id = first_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(surplus.select("doc_id"), "doc_id", "left_anti").unionByName(repeated.select(*docs.columns))
+    groups = simhash.near_duplicates(docs.select(row_id().alias("doc_id"), "text"), shingle=3, max_bits=2)
+    surplus = groups.groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+    surplus = saved(surplus.filter("n > 1 OR row > first"), "surplus-documents")
+    rows = docs.withColumn("row", row_id())
+    # A row that is kept but occurs several times is kept once.
+    repeated = rows.join(surplus.filter("row = first").select("row"), "row", "left_semi").dropDuplicates(["row"])
+    return rows.join(surplus.select("row"), "row", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark question, also with other values put in."""
-    leaks = decontaminate.find_questions(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(saved(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    leaks = decontaminate.find_questions(docs.select(row_id().alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    leaks = saved(leaks.select(F.col("doc_id").alias("row")).distinct(), "leaks")
+    return docs.withColumn("row", row_id()).join(leaks, "row", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

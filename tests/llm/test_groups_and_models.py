@@ -218,3 +218,10 @@ def test_pipeline_on_rows_with_nulls_and_repeats(spark, folder):
         assert stage(spark, docs.filter("false"), data_dir(folder)).count() == 0
         if name == "SimHash near-dedup":
             assert kept.count() == kept.select("doc_id").distinct().count()
+
+
+def test_near_duplicates_are_dropped_by_row(spark, table):
+    a, b, c = (" ".join(f"{word}{i}" for i in range(60)) for word in ("alpha", "beta", "gamma"))
+    docs = table([(1, a), (2, a), (2, b), (2, b), (None, a), (None, c), (None, c)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(a, 1), (b, 2), (c, None)]
