@@ -37,3 +37,13 @@ def ascii_lower(text: Column) -> Column:
 def row_key(*columns: str) -> Column:
     """A 64-bit key of a row's content, so that rows with a repeated id but other content stay apart."""
     return F.xxhash64(*columns)
+
+
+def in_order(df: DataFrame, *order: Column | str) -> DataFrame:
+    """``df`` sorted over all partitions, with ``place``: numbers that ascend in that order.
+
+    Sampled splitters deal the rows to ranges.  The upper bits of ``place``,
+    from the 34th, number the range; the others count its rows from 0.
+    """
+    columns = [F.asc(c) if isinstance(c, str) else c for c in order]
+    return df.repartitionByRange(*columns).sortWithinPartitions(*columns).withColumn("place", F.monotonically_increasing_id())
