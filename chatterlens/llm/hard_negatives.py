@@ -7,8 +7,8 @@ candidates the same norm, so that a large inner product means a small angle.
 On each level, farthest-first centres halve the radius of the balls below them,
 and the angle to a centre, less or more the ball's radius, bounds the inner
 products in it.  Balls outside a query's window are skipped with all that they
-hold; the others are visited best first, until none can beat what was found,
-and their vectors are compared exactly.
+hold.  The others are visited best first while they can beat what was found, and
+their vectors are compared exactly.
 
 Candidates are dealt to trees of bounded size and queries to blocks of bounded
 size.  One task searches one tree for one block; it keeps ``k`` results for each
@@ -112,23 +112,24 @@ def search_tree(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFra
     low, high = queries["low"].to_numpy(), queries["high"].to_numpy()
     tree = CoverTree(vectors)
     least, most = tree.bounds(wanted, low, high)
-    order = np.argsort(-most, axis=1)
     best, found = np.full((len(queries), k), _NONE), np.zeros((len(queries), k), dtype=np.int64)
-    every = np.arange(len(queries))
-    for leaf in order.T:  # each query's best leaf, then its second best, ...
-        can_beat = most[every, leaf] >= np.maximum(low, best[:, -1])
-        if not can_beat.any():
-            break
-        visits = np.flatnonzero(can_beat & (least[every, leaf] <= high))
-        for at in np.unique(leaf[visits]):
-            q, members = visits[leaf[visits] == at], tree.leaves[at]
-            for i in range(0, len(members), 4 * LEAF_ROWS):  # a leaf of equal vectors may be large
-                part = members[i:i + 4 * LEAF_ROWS]
-                score = products(wanted[q], vectors[part])
-                fits = ((score >= np.maximum(low[q], best[q, -1])[:, None]) & (score <= high[q, None]) & (own[q, None] != ids[part])
-                        & ((label[q, None] == labels[part]) == same[q, None]))
-                a, b = np.nonzero(fits)
-                _keep_best(best, found, q, a, score[a, b], ids[part][b])
+
+    def visit(leaf: int, q: np.ndarray) -> None:
+        q = q[(most[q, leaf] >= np.maximum(low[q], best[q, -1])) & (least[q, leaf] <= high[q])]
+        for i in range(0, len(tree.leaves[leaf]) if len(q) else 0, 4 * LEAF_ROWS):  # a leaf of equal vectors may be large
+            part = tree.leaves[leaf][i:i + 4 * LEAF_ROWS]
+            score = products(wanted[q], vectors[part])
+            a, b = np.nonzero((score >= np.maximum(low[q], best[q, -1])[:, None]) & (score <= high[q, None]))
+            fits = (own[q[a]] != ids[part[b]]) & ((label[q[a]] == labels[part[b]]) == same[q[a]])
+            a, b = a[fits], b[fits]
+            if len(a):
+                _keep_best(best, found, q, a, score[a, b], ids[part[b]])
+
+    first = most.argmax(axis=1)
+    for leaf in np.unique(first):  # each query's own best leaf sets what others have to beat
+        visit(leaf, np.flatnonzero(first == leaf))
+    for leaf in np.argsort(-most.max(axis=0)):
+        visit(leaf, np.flatnonzero(first != leaf))
     full = best > _NONE
     return pd.DataFrame({"query_id": np.repeat(own, k), "part": np.repeat(queries["part"].to_numpy(), k),
                          "vec_id": found.ravel(), "score": best.ravel()})[full.ravel()]
@@ -137,6 +138,8 @@ def search_tree(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFra
 def _keep_best(best: np.ndarray, found: np.ndarray, q: np.ndarray, at: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
     """Merge new scores, of the queries ``q[at]``, into these queries' ``k`` best."""
     k = best.shape[1]
+    changed, at = np.unique(at, return_inverse=True)
+    q = q[changed]
     at = np.concatenate([np.repeat(np.arange(len(q)), k), at])
     score, ids = np.concatenate([best[q].ravel(), score]), np.concatenate([found[q].ravel(), ids])
     order = np.lexsort((ids, -score.astype(np.float64), at)) if abs(score).max() < 2 ** 53 else np.lexsort((ids, ~score, at))
