@@ -18,6 +18,7 @@ from chatterlens.functions.columns import event_time, row_id
 from chatterlens.operators.geo import classify_country
 from chatterlens.operators.keywords import ranked_phrases
 from chatterlens.operators.sentiment import sentence_scores
+from chatterlens.sources.store import new_folder, set_state
 from chatterlens.sources.tables import Resources
 
 
@@ -73,3 +74,12 @@ def enrich_into(spark: SparkSession, comments: DataFrame, res: Resources, path:
     finally:
         staged.unpersist()
     return spark.read.parquet(path)
+
+
+def enrich_table(spark: SparkSession, comments: DataFrame, res: Resources, path: str, key: str = "msg_offset",
+                 partitioned: bool = False) -> DataFrame:
+    """Make the enriched ``comments`` the new content of the stored table at ``path`` and return a reader of it."""
+    folder = new_folder(path)
+    enriched = enrich_into(spark, comments, res, folder, key, partitioned=partitioned)
+    set_state(spark, path, [folder])
+    return enriched

@@ -111,28 +111,16 @@ def flag_bad_records(messages: DataFrame, value_col: str = "value") -> DataFrame
     return with_checked(messages, value_col).select(*messages.columns, (~F.col("__good")).alias("is_bad"))
 
 
-def split_bad_records(messages: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
-    """(good comments, bad messages): one broken record never stops a job.
-
-    The good side is parsed like :func:`parse_comments`; the bad side keeps
-    the message columns unchanged for a quarantine table.
-    """
-    keep = tuple(c for c in messages.columns if c != value_col)
-    good = parse_comments(messages, keep, value_col)
-    bad = flag_bad_records(messages, value_col).filter(F.col("is_bad")).drop("is_bad")
-    return good, bad
-
-
 # ---------------------------------------------------------------------------
 # Fetched API records
 
 
-def normalize_comments(raw: DataFrame) -> DataFrame:
+def normalize_comments(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Project API records onto the published wire fields.
 
     ``author`` is the author's name, or ``'deleted'`` when the author is
     missing; ``subreddit`` is the community's display name; votes and the
-    creation time are renamed.  Values are kept unchanged.
+    creation time are renamed.  Values are kept unchanged, as are the columns in ``keep``.
     """
     return raw.select(
         "fetch_seq",
@@ -145,6 +133,7 @@ def normalize_comments(raw: DataFrame) -> DataFrame:
         "over_18",
         F.col("created_utc").alias("timestamp"),
         "permalink",
+        *(keep or []),
     )
 
 

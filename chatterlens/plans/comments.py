@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import classify_sentiment, event_time, join_keywords, row_id, split_keywords
-from chatterlens.operators.enrich import enrich_into
+from chatterlens.operators.enrich import enrich_table
 from chatterlens.operators.geo import classify_country
-from chatterlens.operators.history import (comments_by_reference_key, latest_comment_versions,
-                                           merge_feed_into_history)
+from chatterlens.operators.history import comments_by_reference_key, latest_comment_versions
 from chatterlens.operators.ingest import flag_bad_records, parse_comments
 from chatterlens.operators.keywords import extract_keywords
 from chatterlens.operators.sentiment import score_sentiment
 from chatterlens.operators.topics import assign_topic_first, assign_topics_all
 from chatterlens.plans.common import current_dictionary, distinct_history, feed_comments
-from chatterlens.plans.history import history_state, rebuild_summaries
+from chatterlens.plans.history import rebuild_summaries
 from chatterlens.plans.sql_parts import GOOD_MESSAGES, TOPIC_ENTRIES, with_ctes
+from chatterlens.plans.stored_comments import STREAMED, comments_table, load_history, load_messages
 from chatterlens.session import store_dir
-from chatterlens.sources.store import read_if_exists, replace_table, upsert_table
+from chatterlens.sources.store import replace_table
 from chatterlens.sources.tables import load_resources, read_table
 
 
@@ -57,8 +57,8 @@ def comment_row_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every good feed message enriched as the live job enriches it."""
     messages = read_table(spark, tables_dir, "comment_messages").repartition("msg_offset")
-    enriched = enrich_into(spark, parse_comments(messages), load_resources(spark, tables_dir),
-                           f"{store_dir(spark, tables_dir)}/enriched_feed", partitioned=True)
+    enriched = enrich_table(spark, parse_comments(messages), load_resources(spark, tables_dir),
+                            f"{store_dir(spark, tables_dir)}/enriched_feed", partitioned=True)
     return enriched.select("msg_offset", "id", "api_timestamp", "sentiment_score", "keywords", "country")
 
 
@@ -125,23 +125,15 @@ def comments_by_reference_key_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def merge_feed_into_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the parsed feed into the stored comments by id and write the result.
+    """Merge the parsed feed into the comments table that holds the history, newest version first.
 
-    The stored table starts as the current history and is bucketed by a
-    hash of the id; each merge rewrites only the buckets that hold ids the
-    feed changed, so merging the same feed again changes nothing.
+    Only changed comments are written; merging the same feed again writes nothing.
     """
-    history = read_table(spark, tables_dir, "comment_history")
-    merged = merge_feed_into_history(history, feed_comments(spark, tables_dir))
-    # A changed history starts a new table.
-    state = history_state(spark, tables_dir).replace("/", "-")
-    path = f"{store_dir(spark, tables_dir)}/merged_comments/{state}"
-    if read_if_exists(spark, path) is None:
-        base = latest_comment_versions(history).select(
-            "id", "author", "body", "subreddit", "upvotes", "downvotes", "over_18", "api_timestamp",
-            F.lit("history").alias("source"))
-        upsert_table(spark, path, base, "id")
-    return upsert_table(spark, path, merged.filter(F.col("source") == "feed"), "id")
+    table = comments_table(spark, tables_dir)
+    load_history(table, read_table(spark, tables_dir, "comment_history"))
+    load_messages(table, feed_comments(spark, tables_dir), load_resources(spark, tables_dir))
+    return table.read().select("id", "author", "body", "subreddit", "upvotes", "downvotes", "over_18", "api_timestamp",
+                               F.when(F.col("origin") == STREAMED, "feed").otherwise("history").alias("source"))
 
 
 def rescore_and_relabel_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +146,7 @@ def rescore_and_relabel_history_job(spark: SparkSession, tables_dir: str) -> Dat
     latest = latest_comment_versions(read_table(spark, tables_dir, "comment_history")) \
         .drop("sentiment_score", "keywords", "country")
     root = f"{store_dir(spark, tables_dir)}/rescored"
-    stored = enrich_into(spark, latest, res, f"{root}/comments", key="id")
+    stored = enrich_table(spark, latest, res, f"{root}/comments", key="id")
     relabelled = assign_topic_first(stored, current_dictionary(spark, tables_dir), key="id")
     rebuild_summaries(spark, relabelled, read_table(spark, tables_dir, "country_codes"), root)
     return relabelled.select("id", "sentiment_score", "keywords", "country", "topic", "matched_keyword")

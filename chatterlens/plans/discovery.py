@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import count_class
 from chatterlens.operators.discovery import discover_topics, expand_topic, hot_topics, request_seeds
-from chatterlens.operators.enrich import enrich_into
+from chatterlens.operators.enrich import enrich_table
 from chatterlens.operators.history import latest_per_key
 from chatterlens.operators.topics import assign_topic_first
 from chatterlens.plans.common import PANEL_PERIOD, current_comments, current_dictionary, feed_comments
@@ -47,8 +47,8 @@ def topic_sentiment_share(comments: DataFrame, dictionary: DataFrame) -> DataFra
 
 def topic_sentiment_share_from_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end from the raw feed to the share of each class per country and topic."""
-    comments = enrich_into(spark, latest_feed_comments(spark, tables_dir), load_resources(spark, tables_dir),
-                           f"{store_dir(spark, tables_dir)}/feed_comments", key="id")
+    comments = enrich_table(spark, latest_feed_comments(spark, tables_dir), load_resources(spark, tables_dir),
+                            f"{store_dir(spark, tables_dir)}/feed_comments", key="id")
     return topic_sentiment_share(comments, current_dictionary(spark, tables_dir))
 
 

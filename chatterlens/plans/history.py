@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from chatterlens.functions.columns import count_class
 from chatterlens.operators.history import latest_comment_versions
@@ -24,7 +23,7 @@ from chatterlens.operators.summaries import (country_sentiment, country_sentimen
 from chatterlens.operators.topics import dictionary_by_version, topic_content
 from chatterlens.plans.common import current_comments, current_dictionary, relabelled_history
 from chatterlens.session import store_dir
-from chatterlens.sources.store import files_state, replace_table
+from chatterlens.sources.store import current_state, files_state, new_folder, replace_table, set_state, write_table
 from chatterlens.sources.tables import read_table, table_path
 from chatterlens.plans.sql_parts import RELABELLED, TOPIC_ENTRIES, with_ctes
 
@@ -51,63 +50,56 @@ def by_day(summary: DataFrame) -> DataFrame:
     return summary.withColumn(DAY_PARTITION, utc_day(F.col("api_timestamp"))).hint("rebalance", F.col(DAY_PARTITION))
 
 
-def rebuild_summaries(spark: SparkSession, rows: DataFrame, country_codes: DataFrame,
-                      root: str) -> dict[str, DataFrame]:
-    """Replace the four summary tables under ``root`` with those of ``rows``.
+def rebuild_summaries(spark: SparkSession, rows: DataFrame, country_codes: DataFrame, root: str,
+                      applied: dict | None = None) -> dict[str, DataFrame]:
+    """Replace the four summary tables under ``root`` with those of ``rows``, all at once.
 
     The labelled rows are persisted once (memory, spilling to disk) for the
     four aggregates.  Tables are partitioned by UTC day, so a dashboard
-    period prunes partitions at the scan.
+    period prunes partitions at the scan.  ``applied`` is what the summaries
+    show, for :func:`applied_state`.
     """
     rows = rows.select("id", "country", "topic", "matched_keyword", "sentiment_score", "api_timestamp") \
         .persist(StorageLevel.MEMORY_AND_DISK)
+    folder = new_folder(f"{root}/summaries")
     try:
         rows.count()
         tables = summaries_of(rows, country_codes)
         # The four writes only read the persisted rows, so they run as
         # concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            futures = {name: pool.submit(replace_table, spark, by_day(df), f"{root}/{name}", [DAY_PARTITION])
-                       for name, df in tables.items()}
-            return {name: f.result().drop(DAY_PARTITION) for name, f in futures.items()}
+            for write in [pool.submit(write_table, by_day(df), f"{folder}/{name}", [DAY_PARTITION]) for name, df in tables.items()]:
+                write.result()
     finally:
         rows.unpersist()
+    set_state(spark, f"{root}/summaries", [folder], applied)
+    return {name: df.drop(DAY_PARTITION) for name, df in stored_summaries(spark, root).items()}
 
 
 def stored_summaries(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four stored summary tables, with their ``day`` partition column."""
-    return {name: spark.read.parquet(f"{root}/{name}") for name in SUMMARY_TABLES}
+    """The four current summary tables, with their ``day`` partition column."""
+    folder = current_state(spark, f"{root}/summaries").folders[0]
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in SUMMARY_TABLES}
 
 
 def current_summaries(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The stored summaries, rebuilt first unless they carry the latest dictionary and the present history."""
     root = store_dir(spark, tables_dir)
     latest = read_table(spark, tables_dir, "topic_versions").agg(F.max("version_id")).first()[0]
-    if applied(spark, root) != (latest, history_state(spark, tables_dir)):
+    if applied_state(spark, root) != {"version_id": latest, "history": history_state(spark, tables_dir)}:
         reclassify_history(spark, tables_dir, current_dictionary(spark, tables_dir), latest, root)
     return stored_summaries(spark, root)
 
 
-APPLIED_SCHEMA = "version_id bigint, history string"
-
-
 def history_state(spark: SparkSession, tables_dir: str) -> str:
     """What tells one state of the stored comments from another."""
     return files_state(spark, table_path(tables_dir, "comment_history"))
 
 
-def record_applied(spark: SparkSession, root: str, version_id, history: str) -> None:
-    """Remember the dictionary version and the history that the summaries hold (after the rebuild succeeded)."""
-    spark.createDataFrame([(version_id, history)], APPLIED_SCHEMA).write.mode("overwrite").json(f"{root}/applied_topics")
-
-
-def applied(spark: SparkSession, root: str) -> tuple:
-    """The recorded version and history state; ``(None, None)`` before the first rebuild."""
-    try:
-        row = spark.read.schema(APPLIED_SCHEMA).json(f"{root}/applied_topics").first()
-    except AnalysisException:
-        row = None
-    return tuple(row) if row else (None, None)
+def applied_state(spark: SparkSession, root: str) -> dict:
+    """The dictionary version and the history that the current summaries show; empty before the first rebuild."""
+    state = current_state(spark, f"{root}/summaries")
+    return state.note if state else {}
 
 
 def reclassify_history(spark: SparkSession, tables_dir: str, dictionary: DataFrame | None = None,
@@ -120,9 +112,8 @@ def reclassify_history(spark: SparkSession, tables_dir: str, dictionary: DataFra
     root = root or store_dir(spark, tables_dir)
     history = history_state(spark, tables_dir)
     rows = relabelled_history(spark, tables_dir, dictionary, latest)
-    rebuild_summaries(spark, rows, read_table(spark, tables_dir, "country_codes"), root)
-    if version_id is not None:
-        record_applied(spark, root, version_id, history)
+    rebuild_summaries(spark, rows, read_table(spark, tables_dir, "country_codes"), root,
+                      {"version_id": version_id, "history": history})
     return rows.select("id", "topic", "matched_keyword")
 
 
@@ -163,7 +154,7 @@ def refresh_if_topics_changed(spark: SparkSession, tables_dir: str, root: str |
     root = root or store_dir(spark, tables_dir)
     versions = read_table(spark, tables_dir, "topic_versions")
     changes = topic_changes(versions)
-    done, _ = applied(spark, root)
+    done = applied_state(spark, root).get("version_id")
     pending = changes.filter(F.col("changed"))
     if done is not None:
         pending = pending.filter(F.col("version_id") > F.lit(done))

@@ -9,7 +9,7 @@ from chatterlens.operators.geo import attach_iso_code
 from chatterlens.operators.topics import define_topics, read_topics, submission_json, topic_dictionary
 from chatterlens.plans.sql_parts import TOPIC_ENTRIES, with_ctes
 from chatterlens.session import store_dir
-from chatterlens.sources.store import write_table
+from chatterlens.sources.store import replace_table
 from chatterlens.sources.tables import read_table
 
 
@@ -27,8 +27,7 @@ def read_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def save_submission(spark: SparkSession, requests: DataFrame, path: str) -> DataFrame:
     """Replace the saved dictionary with the newest request's topic and keywords."""
-    write_table(submission_json(requests), path)
-    return spark.read.parquet(path)
+    return replace_table(spark, submission_json(requests), path)
 
 
 def define_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:

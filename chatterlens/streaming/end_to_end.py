@@ -13,22 +13,21 @@ from pyspark.sql import functions as F
 from chatterlens.functions.columns import count_class, event_time, split_keywords, strip_space
 from chatterlens.operators.dims import small
 from chatterlens.operators.enrich import enrich_into
-from chatterlens.operators.history import latest_comment_versions, latest_per_key
 from chatterlens.operators.ingest import (encode_comments, filter_communities, first_fetch_per_id, flag_bad_records,
                                           normalize_comments, parse_comments, with_checked)
 from chatterlens.operators.topics import assign_topic_first, define_topics, topic_dictionary
 from chatterlens.plans.common import current_comments, current_dictionary, relabelled_history
 from chatterlens.plans.history import rebuild_summaries
 from chatterlens.plans.sql_parts import GOOD_MESSAGES, with_ctes
+from chatterlens.plans.stored_comments import (FETCHED, STORED, STREAMED, comments_table, is_withdrawn, load_fetched, load_history,
+                                               load_messages, withdraw)
 from chatterlens.plans.topics import save_submission
-from chatterlens.sources.store import read_if_exists
+from chatterlens.sources.store import KeyedTable, read_if_exists
 from chatterlens.sources.tables import Resources, load_resources, read_table
 from chatterlens.streaming.jobs import feed_stream, live_tables
 from chatterlens.streaming.live import FINITE, LiveTables, from_topic, late_messages
 
 TOPIC_RECORDS = "key string, partition int, offset bigint, timestamp timestamp, value string"
-STORED_COMMENTS = ("id string, country string, keywords string, sentiment_score double, api_timestamp timestamp, "
-                   "version timestamp, from_feed boolean, msg_offset bigint")
 
 
 def _class_counts() -> list:
@@ -101,48 +100,63 @@ def publish_and_read_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Feed -> stored comments -> panels
+# Comments of all sources -> one table -> panels
 
 
-def land_history(history: DataFrame, tables: LiveTables) -> None:
-    """Put the current version of every stored comment into the comments table, with its stored labels."""
-    columns = ["id", "country", "keywords", "sentiment_score", "api_timestamp", "ingest_timestamp", "uuid"]
-    latest_comment_versions(history.select(*columns)).select(
-        "id", "country", "keywords", F.col("sentiment_score").cast("double").alias("sentiment_score"), "api_timestamp",
-        F.col("ingest_timestamp").alias("version"), F.lit(False).alias("from_feed"), F.lit(None).cast("bigint").alias("msg_offset"),
-    ).write.mode("overwrite").parquet(f"{tables.table('comments')}/batch=history")
+def run_landing(feed: DataFrame, res: Resources, table: KeyedTable, tables: LiveTables) -> None:
+    """Load all messages now in ``feed`` into the comments table, bad ones into a quarantine table.
 
-
-def run_landing(feed: DataFrame, res: Resources, tables: LiveTables) -> None:
-    """Land all messages now in ``feed`` in the comments table, bad ones in a quarantine table.
-
-    Of an id's messages in one micro-batch only the newest is enriched.
+    A micro-batch that is run again after a stop changes nothing.
     """
     def land(batch: DataFrame, batch_id: int) -> None:
         flagged = flag_bad_records(batch)
         flagged.filter("is_bad").drop("is_bad").write.mode("overwrite").parquet(f"{tables.table('quarantine')}/batch={batch_id}")
-        wanted = parse_comments(batch).select("msg_offset", "published_at", "id", "body", "subreddit", "timestamp")
-        newest = latest_per_key(wanted, ["id"], ["published_at", "msg_offset"])
-        enriched = enrich_into(batch.sparkSession, newest, res, f"{tables.table('enriched')}/batch={batch_id}")
-        enriched.select("id", "country", "keywords", "sentiment_score", "api_timestamp", F.col("published_at").alias("version"),
-                        F.lit(True).alias("from_feed"), "msg_offset",
-                        ).write.mode("overwrite").parquet(f"{tables.table('comments')}/batch={batch_id}")
+        load_messages(table, parse_comments(batch), res)
 
     (feed.writeStream.foreachBatch(land).option("checkpointLocation", tables.checkpoint("comments"))
      .trigger(**FINITE).start().awaitTermination())
 
 
+def _panels(spark: SparkSession, tables_dir: str, table: KeyedTable, tables: LiveTables) -> DataFrame:
+    """Label the comments table and rebuild the four summaries from it; returns the labelled comments."""
+    labelled = assign_topic_first(table.read(), current_dictionary(spark, tables_dir), key="id")
+    rebuild_summaries(spark, labelled.filter("NOT withdrawn"), read_table(spark, tables_dir, "country_codes"), tables.table("panels"))
+    return labelled
+
+
 def live_comments_to_panels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed into the table that holds the history, relabel that table and count sentiment per country and topic."""
-    tables = live_tables(spark, tables_dir, "panels")
+    tables, table = live_tables(spark, tables_dir, "live_comments"), comments_table(spark, tables_dir)
+    load_history(table, read_table(spark, tables_dir, "comment_history"))
+    run_landing(feed_stream(spark, tables_dir), load_resources(spark, tables_dir), table, tables)
+    return _panels(spark, tables_dir, table, tables).groupBy("country", "topic").agg(*_class_counts())
+
+
+def all_sources_to_panels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored, streamed and fetched comments in one table, and per country and topic how many came from each."""
+    tables, table = live_tables(spark, tables_dir, "all_sources"), comments_table(spark, tables_dir, "comments_of_all_sources")
     res = load_resources(spark, tables_dir)
-    land_history(read_table(spark, tables_dir, "comment_history"), tables)
-    run_landing(feed_stream(spark, tables_dir), res, tables)
-    stored = spark.read.schema(STORED_COMMENTS).parquet(f"{tables.table('comments')}/*")
-    current = latest_per_key(stored, ["id"], ["version", "from_feed", "msg_offset"])
-    labelled = assign_topic_first(current, current_dictionary(spark, tables_dir), key="id")
-    rebuild_summaries(spark, labelled, res.country_codes, tables.table("summaries"))
-    return labelled.groupBy("country", "topic").agg(*_class_counts())
+    load_history(table, read_table(spark, tables_dir, "comment_history"))
+    load_fetched(table, read_table(spark, tables_dir, "api_comments"), res)
+    run_landing(feed_stream(spark, tables_dir), res, table, tables)
+    from_source = lambda origin, name: F.count_if(F.col("origin") == origin).alias(name)
+    return _panels(spark, tables_dir, table, tables).groupBy("country", "topic").agg(
+        *_class_counts(), from_source(STORED, "stored_count"), from_source(STREAMED, "streamed_count"), from_source(FETCHED, "fetched_count"))
+
+
+def purge_withdrawn_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take withdrawn comments out of a comments table and its panels, and count them per country and topic.
+
+    A comment is withdrawn if any version of it, stored or sent, says so.
+    """
+    tables, table = live_tables(spark, tables_dir, "purged"), comments_table(spark, tables_dir, "comments_not_withdrawn")
+    history = read_table(spark, tables_dir, "comment_history")
+    load_history(table, history)
+    run_landing(feed_stream(spark, tables_dir), load_resources(spark, tables_dir), table, tables)
+    sent = parse_comments(read_table(spark, tables_dir, "comment_messages"))
+    withdraw(table, history.filter(is_withdrawn()).select("id").unionByName(sent.filter(is_withdrawn()).select("id")))
+    return _panels(spark, tables_dir, table, tables).groupBy("country", "topic").agg(
+        F.count_if(~F.col("withdrawn")).alias("comment_count"), *_class_counts()[1:], F.count_if("withdrawn").alias("withdrawn_count"))
 
 
 # ---------------------------------------------------------------------------

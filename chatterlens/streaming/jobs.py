@@ -16,7 +16,7 @@ from chatterlens.operators.ingest import parse_comments
 from chatterlens.plans.sql_parts import GOOD_MESSAGES, with_ctes
 from chatterlens.session import store_dir
 from chatterlens.sources.tables import load_resources, read_table, table_path
-from chatterlens.streaming.live import (FINITE, SUMMARY_TRIGGER, LiveTables, comments_table, late_messages, read_feed_stream,
+from chatterlens.streaming.live import (FEED_FIRST_SCHEMA, FINITE, SUMMARY_TRIGGER, LiveTables, comments_table, late_messages, read_feed_stream,
                                         start_comment_sink, start_dedupe, start_feed_dedupe, start_labeller,
                                         start_quarantine, start_summaries)
 
@@ -66,7 +66,7 @@ def stream_enrich_comments_job(spark: SparkSession, tables_dir: str) -> DataFram
     """The live comment sink over the whole feed; returns the stored comments table."""
     tables = live_tables(spark, tables_dir)
     run_comment_sink(spark, tables_dir, feed_stream(spark, tables_dir), tables)
-    return comments_table(spark, tables).select(*COMMENT_COLUMNS)
+    return comments_table(spark, tables).read().select(*COMMENT_COLUMNS)
 
 
 def run_summaries(spark: SparkSession, tables_dir: str, feed: DataFrame, tables: LiveTables,
@@ -123,7 +123,7 @@ def stream_dedupe_comments_job(spark: SparkSession, tables_dir: str) -> DataFram
     """The first good message of each comment id in the feed stream."""
     tables = live_tables(spark, tables_dir)
     start_feed_dedupe(feed_stream(spark, tables_dir), tables, FINITE).awaitTermination()
-    return spark.read.parquet(tables.table("feed_first"))
+    return spark.read.schema(FEED_FIRST_SCHEMA).parquet(f"{tables.table('feed_first')}/*")
 
 
 def stream_label_topics_current_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,22 +6,20 @@ import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chatterlens.functions.columns import join_keywords
 from chatterlens.operators.dims import small
 from chatterlens.operators.enrich import enrich_comments
-from chatterlens.operators.history import latest_per_key
 from chatterlens.operators.ingest import flag_bad_records, parse_comments
 from chatterlens.operators.keywords import ranked_phrases
 from chatterlens.operators.summaries import (country_sentiment, country_sentiment_summary,
                                              topic_comment_summary, topic_keyword_summary)
 from chatterlens.operators.topics import assign_topics_all, dictionary_by_version, topic_dictionary
+from chatterlens.sources.store import KeyedTable
 from chatterlens.sources.tables import Resources
 
 MESSAGE_SCHEMA = "msg_offset bigint, published_at timestamp, value binary"
@@ -39,6 +37,7 @@ LANDED_SCHEMA = ("msg_offset bigint, published_at timestamp, uuid string, id str
                  "matched_keyword string")
 FIRST_SCHEMA = ("id string, msg_offset bigint, api_timestamp timestamp, country string, topic string, "
                 "matched_keyword string, sentiment_score double")
+FEED_FIRST_SCHEMA = "id string, msg_offset bigint, api_timestamp timestamp"
 
 
 def read_feed_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -58,13 +57,17 @@ def read_feed_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+# A topic's partition number takes the lower bits of ``msg_offset``.
+PARTITION_BITS = 16
+
+
 def from_topic(records: DataFrame) -> DataFrame:
     """Records of a partitioned topic as feed messages.
 
     Offsets repeat across partitions, so ``msg_offset`` is made of both: it is
     unique, and orders messages by offset and then partition.
     """
-    position = F.shiftleft(F.col("offset").cast("bigint"), 16) + F.col("partition")
+    position = F.shiftleft(F.col("offset").cast("bigint"), PARTITION_BITS) + F.col("partition")
     return records.select(position.alias("msg_offset"), F.col("timestamp").alias("published_at"), "value")
 
 
@@ -121,7 +124,8 @@ def land_batch(batch: DataFrame, batch_id: int, res: Resources, versions_reader:
     Bad messages go to the quarantine partition of the batch; good ones are
     enriched, labelled with the dictionary read now, stamped with the
     processing time and written to the batch's partition of the landing
-    log.  A replayed batch lands once.
+    log, and from there merged into the comments table.  A replayed batch
+    lands once.
     """
     flagged = flag_bad_records(batch).persist()
     try:
@@ -134,8 +138,9 @@ def land_batch(batch: DataFrame, batch_id: int, res: Resources, versions_reader:
             enriched = enrich_comments(good, res, key="msg_offset", with_row_id=True)
             labelled = label_live(enriched, versions_reader())
             out = labelled.withColumn("ingest_timestamp", F.current_timestamp()).select(*LANDED_COLUMNS)
-            land_whole(out, f"{tables.table('landed')}/batch={batch_id}",
-                       f"{tables.table('landing')}/{batch_id}-{uuid.uuid4().hex[:12]}")
+            landed = f"{tables.table('landed')}/batch={batch_id}"
+            land_whole(out, landed, f"{tables.table('landing')}/{batch_id}-{uuid.uuid4().hex[:12]}")
+            comments_table(batch.sparkSession, tables).merge(batch.sparkSession.read.schema(LANDED_SCHEMA).parquet(landed))
         finally:
             good.unpersist()
     finally:
@@ -150,48 +155,44 @@ def start_comment_sink(feed: DataFrame, res: Resources, versions_reader: Callabl
             .trigger(**(trigger or {})).start())
 
 
-def comments_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
-    """The stored comments: the landed message with the greatest offset of each id."""
-    landed = spark.read.schema(LANDED_SCHEMA).parquet(tables.landed_glob)
-    return latest_per_key(landed, ["id"], ["msg_offset"]).drop("msg_offset", "published_at", "topic",
-                                                                "matched_keyword")
-
-
-def _first_of_id(key, batches, state: GroupState):
-    """Per comment id: emit its lowest-offset message once, the first time it is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["msg_offset"].idxmin()]
-        if best is None or row["msg_offset"] < best["msg_offset"]:
-            best = row
-    if best is not None:
-        state.update((True,))
-        yield pd.DataFrame([best])
+def comments_table(spark: SparkSession, tables: LiveTables) -> KeyedTable:
+    """The stored comments: the message with the greatest offset of each id."""
+    return KeyedTable(spark, tables.table("comments"), LANDED_SCHEMA, "id", ["msg_offset"])
 
 
 def first_messages(landed: DataFrame, cols: str = FIRST_SCHEMA) -> DataFrame:
-    """The first message of each comment id, as a stream (per-id state, no expiry)."""
+    """The first message of each comment id, as a stream in update mode.
+
+    The state of an id is its message of the lowest offset and the times of the
+    first and the latest micro-batch that held the id.  An update of an id is
+    its first only if the two are the same, so each id comes out once, also
+    when one micro-batch holds several of its messages.
+    """
     names = [c.split()[0] for c in cols.split(", ")]
-    return landed.select(*names).groupBy("id").applyInPandasWithState(
-        _first_of_id, outputStructType=cols, stateStructType="seen boolean", outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout)
+    # The current time is one for each micro-batch, also when it runs again.
+    seen = landed.select(*names, F.current_timestamp().alias("now")).groupBy("id").agg(
+        F.min_by(F.struct(*names), "msg_offset").alias("first"), F.min("now").alias("since"), F.max("now").alias("latest"))
+    return seen.filter("since = latest").select("first.*")
+
+
+def _start_landing(first: DataFrame, name: str, tables: LiveTables, trigger: dict | None) -> StreamingQuery:
+    """Start a stream that lands each micro-batch of ``first`` whole, in a folder of its own under the table ``name``."""
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_whole(batch, f"{tables.table(name)}/batch={batch_id}", f"{tables.table('landing')}/{name}-{batch_id}-{uuid.uuid4().hex[:12]}")
+
+    return (first.writeStream.foreachBatch(land).outputMode("update").option("checkpointLocation", tables.checkpoint(name))
+            .trigger(**(trigger or {})).start())
 
 
 def start_dedupe(spark: SparkSession, tables: LiveTables, trigger: dict | None = None) -> StreamingQuery:
     """Start the first-message stream over the landing log."""
     landed = spark.readStream.schema(LANDED_SCHEMA).parquet(tables.landed_glob)
-    return (first_messages(landed).writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", tables.checkpoint("first_messages"))
-            .trigger(**(trigger or {})).start(tables.table("first_messages")))
+    return _start_landing(first_messages(landed), "first_messages", tables, trigger)
 
 
 def first_message_stream(spark: SparkSession, tables: LiveTables, delay: str = LATENESS) -> DataFrame:
     """First messages with the event-time watermark the summaries use."""
-    first = spark.readStream.schema(FIRST_SCHEMA).parquet(tables.table("first_messages"))
+    first = spark.readStream.schema(FIRST_SCHEMA).parquet(f"{tables.table('first_messages')}/*/*.parquet")
     return first.withWatermark("api_timestamp", delay)
 
 
@@ -234,10 +235,7 @@ def start_feed_dedupe(feed: DataFrame, tables: LiveTables, trigger: dict | None
     """Start a stream of the first good message of each id, straight from the feed."""
     good = parse_comments(feed).select("id", "msg_offset", F.timestamp_seconds(F.floor("timestamp"))
                                        .alias("api_timestamp"))
-    return (first_messages(good, "id string, msg_offset bigint, api_timestamp timestamp").writeStream
-            .format("parquet").outputMode("append")
-            .option("checkpointLocation", tables.checkpoint("feed_first"))
-            .trigger(**(trigger or {})).start(tables.table("feed_first")))
+    return _start_landing(first_messages(good, FEED_FIRST_SCHEMA), "feed_first", tables, trigger)
 
 
 def version_intervals(versions: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from chatterlens.operators.topics import assign_topic_first, assign_topics_all
 from chatterlens.plans import dashboard
 from chatterlens.plans.common import current_dictionary, feed_comments, relabelled_history
 from chatterlens.operators.enrich import enrich_comments
-from chatterlens.sources.store import upsert_table
 from chatterlens.sources.tables import load_resources, read_table
 from chatterlens.streaming.live import late_messages
 from data_folders import data_dir
@@ -188,7 +187,7 @@ def test_rerunning_table_jobs_leaves_the_same_tables(spark):
 
 
 def test_a_dictionary_change_leaves_no_rows_of_the_old_labels(spark, tmp_path):
-    from chatterlens.plans.history import reclassify_history
+    from chatterlens.plans.history import reclassify_history, stored_summaries
     from chatterlens.operators.topics import topic_dictionary
     d = data_dir("sf0.001")
     root = str(tmp_path / "store")
@@ -199,22 +198,9 @@ def test_a_dictionary_change_leaves_no_rows_of_the_old_labels(spark, tmp_path):
     topic_json = json.dumps({"zzz-only-old": [p.strip() for p in phrases]})
     old = spark.createDataFrame([(1, topic_json)], "version_id bigint, topic_json string")
     reclassify_history(spark, d, topic_dictionary(old), 1, root)
-    before = {r.topic for r in spark.read.parquet(f"{root}/country_sentiment").select("topic").distinct().collect()}
+    before = {r.topic for r in stored_summaries(spark, root)["country_sentiment"].select("topic").distinct().collect()}
     assert "zzz-only-old" in before
     reclassify_history(spark, d, current_dictionary(spark, d), 2, root)
     for name in ("country_sentiment", "topic_comment_summary", "topic_matched_keyword_summary"):
-        topics = {r.topic for r in spark.read.parquet(f"{root}/{name}").select("topic").distinct().collect()}
+        topics = {r.topic for r in stored_summaries(spark, root)[name].select("topic").distinct().collect()}
         assert "zzz-only-old" not in topics
-
-
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    path = str(tmp_path / "comments")
-    rows = spark.range(500).select(F.col("id").cast("string").alias("id"), F.lit("old").alias("body"))
-    upsert_table(spark, path, rows, "id")
-    files = lambda: {str(f.relative_to(path)) for f in (tmp_path / "comments").rglob("*.parquet")}
-    before = files()
-    assert len(before) == len({f.rsplit("/", 1)[0] for f in before}) > 1  # one file per bucket
-    change = spark.createDataFrame([("7", "new"), ("new id", "new")], "id string, body string")
-    stored = upsert_table(spark, path, change, "id")
-    assert len(before - files()) <= 2
-    assert {r.id: r.body for r in stored.collect()} == {str(i): "old" for i in range(500)} | {"7": "new", "new id": "new"}
