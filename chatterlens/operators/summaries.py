@@ -90,4 +90,5 @@ def float32_slot(t: Column) -> Column:
 
 
 def utc_day(t: Column) -> Column:
-    return F.to_date(t)
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(t) / 86400).cast("int"))

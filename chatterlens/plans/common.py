@@ -57,4 +57,4 @@ def relabelled_history(spark: SparkSession, tables_dir: str, dictionary: DataFra
 
 
 # The dashboard's period, both ends excluded (UTC).
-PANEL_PERIOD = ("2026-03-01 00:00:00", "2026-03-31 00:00:00")
+PANEL_PERIOD = ("2026-03-01 00:00:00Z", "2026-03-31 00:00:00Z")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterlens.operators.summaries import utc_day
 from chatterlens.operators.topics import OTHER_TOPIC, latest_version, topic_names
 from chatterlens.plans.common import PANEL_PERIOD, current_topic
 from chatterlens.plans.history import current_summaries
@@ -35,7 +36,7 @@ def slice_summary(summary: DataFrame, topic: str, start: str, end: str, country:
     if country is not None:
         cond = cond & (F.col("country") == F.lit(country))
     if "day" in summary.columns:
-        cond = cond & (F.col("day") >= F.to_date(lo)) & (F.col("day") <= F.to_date(hi))
+        cond = cond & (F.col("day") >= utc_day(lo)) & (F.col("day") <= utc_day(hi))
         return summary.filter(cond).drop("day")
     return summary.filter(cond)
 

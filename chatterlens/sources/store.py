@@ -87,6 +87,11 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: l
     return spark.read.schema(df.schema).parquet(folder) if not partition_by else spark.read.parquet(folder)
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of the stored table at ``path``."""
+    return spark.read.parquet(*current_state(spark, path).folders)
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

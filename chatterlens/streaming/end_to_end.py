@@ -195,7 +195,7 @@ def feed_health(log: DataFrame) -> DataFrame:
     First deliveries and late messages are counted on their own and added up
     by hour, so the log is never joined with itself.
     """
-    hour = F.date_trunc("hour", "published_at").alias("hour")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("published_at") / 3600) * 3600).alias("hour")
     good = log.filter("is_good")
     lag = F.floor((F.unix_micros("published_at") - F.unix_micros("api_timestamp")) / 1_000_000)
     zero = F.lit(0).cast("bigint")

@@ -315,24 +315,28 @@ def start_labeller(feed: DataFrame, versions_reader: Callable[[], DataFrame], st
             .trigger(**(trigger or {})).start())
 
 
-def late_messages(comments: DataFrame, delay_seconds: int = 60, block: int = 1 << 20) -> DataFrame:
-    """Messages whose event time is more than ``delay_seconds`` behind all earlier ones.
-
-    ``high`` is the greatest event time among messages with a lower offset.
-    It is a prefix maximum over the feed order, computed in blocks of
-    ``block`` offsets: each block's maximum, a running maximum over the
-    (few) block rows, then a running maximum inside each block.  No task
-    holds more than one block.
+def with_lateness(comments: DataFrame, block: int = 1 << 20, step: int = 1, high_before: int | None = None) -> DataFrame:
+    """Add ``behind_seconds``: how far a message's event time is behind the greatest of all messages before it.
+
+    The greatest is a prefix maximum over the feed order, computed in blocks of
+    ``block`` messages: each block's maximum, a running maximum over the (few)
+    block rows, then a running maximum inside each block.  No task holds more
+    than one block.  ``step`` is how far apart offsets are (a topic's hold the
+    partition in their lower bits); ``high_before`` is the greatest event time,
+    in seconds, of messages before these.  Null where no message came before.
     """
     t = F.unix_seconds(F.col("api_timestamp"))
-    rows = comments.withColumn("__t", t).withColumn("__block", F.floor(F.col("msg_offset") / block))
+    rows = comments.withColumn("__t", t).withColumn("__block", F.floor(F.col("msg_offset") / (block * step)))
     blocks = rows.groupBy("__block").agg(F.max("__t").alias("__bmax"))
     before = blocks.withColumn("__prior", F.max("__bmax").over(
         Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1))).select("__block", "__prior")
     inner = Window.partitionBy("__block").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per block of a million offsets: a trillion messages make a million rows of 16 bytes.
+    # One row per block of a million messages: a trillion messages make a million rows of 16 bytes.
     scored = rows.join(F.broadcast(before), "__block").withColumn("__inner", F.max("__t").over(inner))
-    high = F.greatest(F.col("__prior"), F.col("__inner"))
-    return scored.withColumn("behind_seconds", high - F.col("__t")) \
-        .filter(F.col("behind_seconds") > delay_seconds) \
-        .drop("__t", "__block", "__prior", "__inner")
+    high = F.greatest(F.col("__prior"), F.col("__inner"), F.lit(high_before).cast("bigint"))
+    return scored.withColumn("behind_seconds", high - F.col("__t")).drop("__t", "__block", "__prior", "__inner")
+
+
+def late_messages(comments: DataFrame, delay_seconds: int = 60, **feed) -> DataFrame:
+    """Messages whose event time is more than ``delay_seconds`` behind an earlier one; ``feed`` as in :func:`with_lateness`."""
+    return with_lateness(comments, **feed).filter(F.col("behind_seconds") > delay_seconds)

@@ -204,3 +204,17 @@ def test_a_dictionary_change_leaves_no_rows_of_the_old_labels(spark, tmp_path):
     for name in ("country_sentiment", "topic_comment_summary", "topic_matched_keyword_summary"):
         topics = {r.topic for r in stored_summaries(spark, root)[name].select("topic").distinct().collect()}
         assert "zzz-only-old" not in topics
+
+
+def test_days_and_periods_are_utc_in_any_session(spark):
+    from chatterlens.plans import history, reports
+    from chatterlens.streaming import end_to_end
+    d = data_dir("sf0.001")
+    jobs = [history.country_sentiment_daily_job, dashboard.sentiment_share_job, dashboard.sentiment_count_series_job,
+            reports.topic_sentiment_trend_job, end_to_end.feed_health_hourly_job]
+    utc = [rows(job(spark, d)) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert [rows(job(spark, d)) for job in jobs] == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
