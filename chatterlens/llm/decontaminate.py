@@ -10,10 +10,13 @@ Every window of a document is looked up among all windows of the questions, so
 a shared run of ``window`` words is found wherever it stands.  The coverage is
 the part of the question's words that lie in shared windows.
 
+A question of fewer words is a window of its own.  It is found only as a whole
+and with its own values, as it could not be told from common phrases otherwise.
+
 Defined results: null and empty texts match nothing, nor do questions of fewer
-than ``window`` words, which cannot be told from common phrases; repeated
-questions are searched once per ``item_id``; rows that share a ``doc_id`` are
-judged together; other columns are not used.
+than ``SHORTEST`` words; repeated questions are searched once per ``item_id``;
+every row is judged on its own, also if it shares its ``doc_id`` or has none, and
+repeated rows give one result; other columns are not used.
 """
 
 from __future__ import annotations
@@ -21,10 +24,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.llm.common import BROADCAST_BYTES, broadcast_if_small, saved
+from chatterlens.llm.common import BROADCAST_BYTES, broadcast_if_small, row_key, saved
 from chatterlens.sources.tables import read_table
 
 WINDOW = 8
+SHORTEST = 3
 # Units of measure and money that may follow a number.
 UNITS = ("km|cm|mm|m|miles?|feet|ft|inch(?:es)?|kg|mg|g|lbs?|pounds?|tons?|ml|l|lit(?:er|re)s?|gallons?|"
          "seconds?|minutes?|hours?|days?|weeks?|months?|years?|ms|s|h|percent|dollars?|euros?|cents?|usd|eur|mph|km/h|°[cf]")
@@ -60,12 +64,15 @@ def template(marked_text: Column) -> Column:
     return words(F.when(F.rlike(named, F.lit("[0-9]")), numbers).otherwise(named))
 
 
-def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """Add ``at`` (1-based) and ``hash`` for every window of ``__template``."""
-    last = F.size("__template") - window + 1
-    starts = F.when(last >= 1, F.sequence(F.lit(1), last))
-    return (texts.withColumn("at", F.explode(starts))
-            .withColumn("hash", F.xxhash64(F.slice("__template", F.col("at"), F.lit(window)))))
+def _windows(texts: DataFrame, widths: list[Column]) -> DataFrame:
+    """Add ``at`` (1-based), ``width`` and ``hash`` for every window of ``__template`` of each width."""
+    def starts(width: Column) -> Column:
+        last = F.size("__template") - width + 1
+        return F.when(last >= 1, F.transform(F.sequence(F.lit(1), last), lambda at: F.struct(at.alias("at"), width.alias("width"))))
+
+    every = [F.coalesce(starts(w), F.array().cast("array<struct<at int, width int>>")) for w in widths]
+    return (texts.select("*", F.inline(F.concat(*every) if len(every) > 1 else every[0]))
+            .withColumn("hash", F.xxhash64(F.slice("__template", F.col("at"), F.col("width")))))
 
 
 def _templated(texts: DataFrame) -> DataFrame:
@@ -73,42 +80,45 @@ def _templated(texts: DataFrame) -> DataFrame:
     return marked_texts.withColumns({"__template": template(F.col("__marked")), "__words": words(F.col("__marked"))})
 
 
-def _covered(starts: Column, window: int) -> Column:
+def _covered(starts: Column, width: Column) -> Column:
     """How many words lie in the windows that begin at ``starts``."""
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + window - 1)))))
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + width - 1)))))
 
 
 def find_questions(docs: DataFrame, questions: DataFrame, window: int = WINDOW, coverage: float = 0.5) -> DataFrame:
     """``(doc_id, item_id, coverage, verbatim)`` for each document that holds at least that part of a question."""
-    values = F.slice("__words", F.col("at"), F.lit(window))
-    items = _windows(_templated(questions.select("item_id", "text").filter("text IS NOT NULL").distinct()), window)
-    items = saved(items.select("item_id", "hash", F.col("at").alias("item_at"), F.size("__template").alias("n"),
+    values = F.slice("__words", F.col("at"), F.col("width"))
+    asked = _templated(questions.select("item_id", "text").filter("text IS NOT NULL").distinct()).filter(F.size("__template") >= SHORTEST)
+    items = _windows(asked, [F.least(F.size("__template"), F.lit(window))])
+    items = saved(items.select("item_id", "hash", "width", F.col("at").alias("item_at"), F.size("__template").alias("n"),
                                values.alias("item_values")), "question-windows")
-    found = _windows(_templated(docs.select("doc_id", "text")), window)
+    # Documents are cut only to widths that some question has: the full one and at most those few below it.
+    widths = [F.lit(r["width"]) for r in items.select("width").distinct().orderBy("width").collect()] or [F.lit(window)]
+    found = _windows(_templated(docs.select("doc_id", "text", row_key("doc_id", "text").alias("row"))), widths)
     # Hashes alone fit where whole windows do not; then only windows that some question has are shuffled.
     hashes, most = items.select("hash").distinct(), BROADCAST_BYTES // 32
     if hashes.limit(most + 1).count() <= most:
         found = found.join(F.broadcast(hashes), "hash", "left_semi")
-    found = found.select("doc_id", "at", "hash", values.alias("values"))
+    found = found.select("doc_id", "row", "at", "hash", "width", values.alias("values"))
     slot = F.zip_with("item_values", "values", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
     slots = F.filter(slot, lambda s: F.rlike(s["old"], F.lit(r"^([\x01\x02].*|[0-9]+)$")))
     # A question aligned with a document has at most its own number of windows, each a hash, two numbers and eight words.
-    aligned = (found.join(broadcast_if_small(items, row_bytes=256), "hash")
-               .select("doc_id", "item_id", "n", (F.col("at") - F.col("item_at")).alias("shift"), "at", "item_at",
+    aligned = (found.join(broadcast_if_small(items, row_bytes=256), ["hash", "width"])
+               .select("doc_id", "row", "item_id", "n", "width", (F.col("at") - F.col("item_at")).alias("shift"), "at", "item_at",
                        slots.alias("slots"))
-               .groupBy("doc_id", "item_id", "n", "shift")
+               .groupBy("doc_id", "row", "item_id", "n", "width", "shift")
                .agg(F.collect_set("at").alias("at"), F.collect_set("item_at").alias("item_at"),
                     F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
     consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.old")))
     same = F.forall("slots", lambda s: s["old"] == s["new"])
-    covered = lambda starts: _covered(F.flatten(F.collect_list(starts)), window)
+    covered = lambda starts: _covered(F.flatten(F.collect_list(starts)), F.first("width"))
     # A phrase that only one side repeats counts once.
     part = F.least(covered(F.col("item_at")), covered(F.col("at"))) / F.first("n")
-    return (aligned.filter(consistent)
-            .groupBy("doc_id", "item_id")
+    return (aligned.filter(consistent & ((F.col("n") >= window) | same))
+            .groupBy("doc_id", "row", "item_id")
             .agg(part.alias("coverage"),
                  (covered(F.when(same, F.col("item_at"))) == covered(F.col("item_at"))).alias("verbatim"))
-            .filter(F.col("coverage") >= coverage))
+            .filter(F.col("coverage") >= coverage).drop("row"))
 
 
 def find_questions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,9 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 def trigram_profile(text: str | None, buckets: int = BUCKETS) -> np.ndarray | None:
     """Unit-length counts of hashed letter trigrams, word ends included; None if there is no letter."""
-    words = _LETTERS.findall((text or "").lower())
+    found = _LETTERS.findall((text or "").lower())
+    # Raised and circled numbers count as parts of words there, but are no letters.
+    words = [w for w in (f if f.isalpha() else "".join(filter(str.isalpha, f)) for f in found) if w]
     if not words:
         return None
     points = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "replace"), dtype="<u4")
@@ -112,11 +114,12 @@ class LanguageModel:
 def train(labelled: DataFrame, per_language: int = 600) -> LanguageModel:
     """Learn from ``labelled(text, lang)``, on about ``per_language`` texts of each language.
 
-    The sample is bounded whatever the size of the table: texts are taken by
-    their hash, at the rate that a count per language gives.
+    The sample is bounded whatever the size of the table: different texts are
+    taken by their hash, at the rate that their number in a language gives, and
+    copies of a text count once.
     """
-    labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").withColumn("__key", F.xxhash64("text", F.lit(1)))
+    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("__key").alias("n")).collect()}
     if not counts:
         return LanguageModel(PairwiseMachines([]), {})
     rates = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
@@ -126,7 +129,8 @@ def train(labelled: DataFrame, per_language: int = 600) -> LanguageModel:
         return pa.array((trigram_profile(t.as_py()) for t in texts), pa.list_(pa.float64()))
 
     family = F.create_map(*[F.lit(x) for lang in counts for x in (lang, FAMILY_OF.get(lang, lang))])
-    sample = (labelled.filter(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_003)) < rates[F.col("lang")] * 1_000_003)
+    sample = (labelled.filter(F.pmod("__key", F.lit(1_000_003)) < rates[F.col("lang")] * 1_000_003)
+              .dropDuplicates(["lang", "__key"])
               .select("lang", family[F.col("lang")].alias("family"), profiles("text").alias("profile"))
               .filter("profile IS NOT NULL"))
     sample = saved(sample, "language-sample").withColumn("features", array_to_vector("profile")).drop("profile").persist()

@@ -118,7 +118,16 @@ def test_languages_of_held_out_documents(spark):
 def test_languages_without_enough_labels(table):
     rows = table([("some text", "en"), (None, "en"), ("text", None)], "text string, lang string")
     assert language.train(rows.filter("lang IS NULL")).predict("abc") == ("und", 0.0)
-    assert language.train(rows).predict("abc") == ("en", 1.0)
+    model = language.train(rows)
+    assert model.predict("abc") == ("en", 1.0)
+    assert model.predict("² ½ ①") == ("und", 0.0)
+
+
+def test_a_language_of_one_much_copied_text_is_learned(table):
+    copied = "jeden tag scheint die sonne auf das kleine haus am see"
+    rows = [(copied, "de")] * 900 + [(f"every day the sun shines on house number {i} by the lake", "en") for i in range(300)]
+    model = language.train(table(rows, "text string, lang string"), per_language=100)
+    assert model.predict(copied)[0] == "de" and model.predict("the sun shines on the lake every day")[0] == "en"
 
 
 PAGE = """<html><head><title>T</title><body class="has-sidebar"><div class=menu><a href=1>Home</a></div>

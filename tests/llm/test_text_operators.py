@@ -1,5 +1,6 @@
 """Personal data, licenses and benchmark questions against plain-Python versions, on made-up rows."""
 
+import math
 import random
 import re
 
@@ -79,9 +80,9 @@ def test_license_places_equal_plain_search(spark, table):
     pieces = ["MIT", "license", "the", "Apache", "general", "public", "Lizenz", "é", "x"]
     texts = [None, "", "MIT\n\nLicense.", "mit-license mit license", " ".join(["word"] * 500 + ["MIT License"]),
              *(rng.choice(" \n-").join(rng.choices(pieces, k=rng.randint(1, 150))) for _ in range(120))]
-    rows = table([(i, t, "extra") for i, t in enumerate(texts)] + [(0, "another row of this id: MIT license", "")], "doc_id long, text string, words string")
+    rows = table([(i, t, "extra") for i, t in enumerate(texts)] + [(0, "another row of this id: MIT license", ""), (None, "no id, MIT license", "")], "doc_id long, text string, words string")
     got = licenses.scan_licenses(rows, licenses.template_table(spark)).collect()
-    plain = [(i, *plain_licenses(t)) for i, t in [*enumerate(texts), (0, "another row of this id: MIT license")]]
+    plain = [(i, *plain_licenses(t)) for i, t in [*enumerate(texts), (0, "another row of this id: MIT license"), (None, "no id, MIT license")]]
     key = lambda r: tuple(map(str, r))
     assert sorted(((r.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in got), key=key) == sorted(plain, key=key)
     assert licenses.scan_licenses(rows.filter("false"), licenses.template_table(spark)).count() == 0
@@ -92,16 +93,40 @@ def test_license_blocks_equal_a_comparison_of_every_block(spark, table):
     vocabulary = sorted({w for notice in licenses.NOTICES for w in notice.split()}) + ["filler"] * 20
     texts = [" ".join(rng.choices(vocabulary, k=rng.randint(1, 200))) for _ in range(60)] + list(licenses.NOTICES)
     templates = licenses.template_table(spark, threshold=0.6).filter("NOT phrase")
-    docs = table([(i, i, t.split()) for i, t in enumerate(texts)], "doc_id long, key long, words array<string>")
+    docs = table([(i, t.split()) for i, t in enumerate(texts)], "key long, words array<string>")
     got = licenses.matching_blocks(docs, templates, licenses.rare_prefixes(docs, templates), step=8)
     wanted = set()
     for t in templates.collect():
         for i, text in enumerate(texts):
             words = text.split()
-            for block in range(len(words) // 8 + 1):
-                if len(set(words[block * 8:block * 8 + 16]) & set(t.words)) >= t.need:
+            step = max(8, len(t.words))
+            for block in range(len(words) // step + 1):
+                if len(set(words[block * step:(block + 2) * step]) & set(t.words)) >= t.need:
                     wanted.add((i, t.template, block))
-    assert {(r.doc_id, r.template, r.block) for r in got.collect()} == wanted
+    assert {(r.key, r.template, r.block) for r in got.collect()} == wanted
+
+
+def test_templates_of_any_length_are_found_wherever_they_stand(spark, table):
+    rng = random.Random(6)
+    made_up = [[f"w{rng.randrange(400)}" for _ in range(n)] for n in (10, 33, 50, 64, 100, 170, 300)]
+    templates = table([(str(len(t)), t, str(len(t)), False, math.ceil(0.9 * len(set(t)))) for t in made_up],
+                      "template string, words array<string>, label string, phrase boolean, need int")
+    texts, want = [], []
+    for t in made_up:
+        for _ in range(6):
+            copy = [w if rng.random() > 0.03 else "other" for w in t]
+            before = ["filler"] * rng.randrange(400)
+            texts.append(" ".join(before + copy + ["filler"] * rng.randrange(90)))
+            want.append(len(set(copy) & set(t)) >= 0.9 * len(set(t)))
+    found = {r.doc_id: r.labels.split(",") for r in licenses.scan_licenses(table(list(enumerate(texts)), "doc_id long, text string"), templates).collect()}
+    assert sum(want) > 30 and all(str(len(made_up[i // 6])) in found[i] for i, w in enumerate(want) if w)
+
+
+def test_whole_license_texts_are_recognised(spark, table):
+    rows = [(None if i == 0 else i, "some code " * 23 + text + " more code" * 9) for i, text in enumerate(licenses.TEXTS)]
+    found = licenses.scan_licenses(table(rows, "doc_id long, text string"), licenses.template_table(spark)).collect()
+    labels = {r.doc_id: set(r.labels.split(",")) for r in found}
+    assert all(label in labels[i or None] for i, label in enumerate(licenses.TEXTS.values()))
 
 
 def test_questions_are_found_with_other_values(table):
@@ -139,3 +164,16 @@ def test_names_that_begin_a_sentence_may_differ(table):
     found = decontaminate.find_questions(table(list(enumerate(texts)), "doc_id long, text string"),
                                          table([(1, question)], "item_id long, text string"))
     assert {r.doc_id: r.verbatim for r in found.collect()} == {0: False, 1: True, 2: False}
+
+
+def test_short_questions_are_found_whole_and_rows_are_judged_alone(table):
+    short = ["Why is ice cold?", "What is the capital of France?", "How many legs has a common spider?"]
+    long = "Anna buys 12 red apples and 7 green pears, then Anna gives 12 of them away to friends"
+    questions = table([*enumerate(short), (9, long), (8, "Too short")], "item_id long, text string")
+    texts = [f"{'x ' * i}He asked: {q} Nobody knew." for i, q in enumerate(short)]
+    rows = [*enumerate(texts), (3, "What is the capital of Spain?"), (4, "Why is ice so cold?"), (5, "too short"),
+            # A copy and one with other values, under one id and without any.
+            (6, long), (6, long.replace("Anna", "Ben").replace("12", "30")), (None, long), (None, long.replace("Anna", "Ben").replace("12", "30"))]
+    found = decontaminate.find_questions(table(rows, "doc_id long, text string"), questions).collect()
+    assert sorted(((str(r.doc_id), r.item_id, r.verbatim) for r in found)) == sorted(
+        [*((str(i), i, True) for i in range(3)), ("6", 9, True), ("6", 9, False), ("None", 9, True), ("None", 9, False)])
