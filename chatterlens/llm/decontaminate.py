@@ -67,12 +67,14 @@ def template(marked_text: Column) -> Column:
 def _windows(texts: DataFrame, widths: list[Column]) -> DataFrame:
     """Add ``at`` (1-based), ``width`` and ``hash`` for every window of ``__template`` of each width."""
     def starts(width: Column) -> Column:
-        last = F.size("__template") - width + 1
-        return F.when(last >= 1, F.transform(F.sequence(F.lit(1), last), lambda at: F.struct(at.alias("at"), width.alias("width"))))
-
-    every = [F.coalesce(starts(w), F.array().cast("array<struct<at int, width int>>")) for w in widths]
-    return (texts.select("*", F.inline(F.concat(*every) if len(every) > 1 else every[0]))
-            .withColumn("hash", F.xxhash64(F.slice("__template", F.col("at"), F.col("width")))))
+        # Width and start in one number, as arrays of plain numbers are quick to make.
+        first, last = F.shiftleft(width.cast("long"), 32) + 1, F.size("__template") - width + 1
+        return F.when(last >= 1, F.sequence(first, first + last - 1)).otherwise(F.array().cast("array<long>"))
+
+    every = [starts(w) for w in widths]
+    cut = texts.select("*", F.explode(F.concat(*every) if len(every) > 1 else every[0]).alias("cut"))
+    cut = cut.withColumns({"at": F.col("cut").bitwiseAND(0xFFFFFFFF).cast("int"), "width": F.shiftright("cut", 32).cast("int")}).drop("cut")
+    return cut.withColumn("hash", F.xxhash64(F.slice("__template", F.col("at"), F.col("width"))))
 
 
 def _templated(texts: DataFrame) -> DataFrame:
