@@ -4,11 +4,13 @@ The standard library's streaming parser turns a page into lines, one per block
 element, each with its text and its number of tags.  The ratio of text to tags,
 smoothed by a Gaussian over neighbouring lines, is split into two clusters (in
 the manner of Weninger et al., "CETR", 2010): long running text and the rest.
-The article is the innermost region that holds the running text, with the
-paragraphs and headings next to it up to a menu or another such element.  All its
-blocks are kept, short ones too, except elements that say themselves that they
-are something else: menus, adverts, forms, notices, reader comments and the like.
-A class or id is only a hint of that: it is not believed of most of the page's text.
+The article is what ``article`` and ``main`` elements hold, if they hold nearly all
+running text, with any such text outside them.  Elsewhere it is the innermost
+region that holds the running text, with the paragraphs and headings next to it
+up to a menu or another such element.  All its blocks are kept, short ones too,
+except elements that say themselves that they are something else: menus, adverts,
+forms, notices, reader comments and the like.  A form, class or id is only a hint
+of that: it is not believed of most of the page's text, nor of words inside a block.
 
 Defined results: a null or empty page, or one without text, gives an empty
 text; unclosed and misnested tags are closed as browsers close them; repeated
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -40,11 +42,11 @@ ARTICLES = frozenset(["article", "main"])
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Elements that never hold an article's text.
 OTHER_TAGS = frozenset(
-    "aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
+    "aside audio button canvas dialog footer head iframe label legend menu nav noscript object script select style svg template "
     "textarea title video".split())
 OTHER_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-# Inline elements; one that is named as something other than the article is left out at once.
-INLINE = frozenset("a abbr b bdi bdo cite code em font i ins kbd label mark q s small span strong sub sup time tt u var".split())
+# Inline elements; their names count only where they hold a whole block.
+INLINE = frozenset("a abbr b bdi bdo cite code em font i ins kbd mark q s small span strong sub sup time tt u var".split())
 # Words in a class or id that name something other than the article.
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -75,17 +77,27 @@ class Line(NamedTuple):
     cut: bool  # an element that is no article stands before it
 
 
+class Element(NamedTuple):
+    tag: str
+    region: int = 0
+    out: bool = False  # never part of an article
+    hinted: bool = False  # its name hints that it is none
+    inline: frozenset[str] = frozenset()  # such names of inline elements around it, within its block
+
+
 class _Lines(HTMLParser):
     """Collects a line per block outside the elements that are no article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, region, whether it is left out, whether its name is a hint
+        self.open = [Element("")]
         self.names: Counter[str] = Counter()
         self.parents, self.region_tags = [0], [""]
         self.region_hints: list[frozenset[str]] = [frozenset()]  # per region, its class and id names that speak against it
         self.lines: list[Line] = []
-        self.prose = self.cut = False
+        self.prose = self.cut = self.link = False
+        self.inline: frozenset[str] = frozenset()  # names of inline elements that hold the block's words so far
+        self.plain = False  # whether the block has words outside them
         self.titles: list[int] = []  # the region of each first-level heading
         self.pieces: list[str] = []
         self.tags = 0
@@ -93,22 +105,40 @@ class _Lines(HTMLParser):
     def _flush(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            region = self.open[-1][1] if self.open else 0
+            region = self.open[-1].region
+            if self.inline and not self.plain:
+                region = self._region(region, "", self.inline)
             self.lines.append(Line(text, self.tags, region, any(self.names[h] for h in HEADINGS), self.prose, self.cut))
             self.tags, self.cut = 0, False
-        self.prose = False
+        self.prose = self.plain = False
+        self.inline = frozenset()
         self.pieces.clear()
 
+    def _region(self, parent: int, tag: str, hints: frozenset[str]) -> int:
+        self.parents.append(parent)
+        self.region_tags.append(tag)
+        self.region_hints.append(hints)
+        return len(self.parents) - 1
+
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag`` and all within it."""
         while self.names[tag]:
-            if self.open[-1][3]:
+            if self.open[-1].hinted:
                 self._flush()
-            name = self.open.pop()[0]
+            name = self.open.pop().tag
             self.names[name] -= 1
+            self.link &= name != "a"
             if name == tag:
                 return
 
+    def _close_inline(self, tag: str) -> None:
+        """Close ``tag`` unless a block stands open within it."""
+        for element in reversed(self.open):
+            if element.tag == tag:
+                return self._close(tag)
+            if element.tag in BLOCKS:
+                return
+
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in OTHER_TAGS:
             return True
@@ -126,7 +156,9 @@ class _Lines(HTMLParser):
         if tag in ("html", "body", "main"):
             return frozenset()
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id")).split()
-        return frozenset(n for n in names if not words_of(n).isdisjoint(OTHER_NAMES))
+        found = frozenset(n for n in names if not words_of(n).isdisjoint(OTHER_NAMES))
+        # Each form is judged alone: one may wrap the page and hold others.
+        return found | {f"form {len(self.parents)}"} if tag == "form" else found
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -143,21 +175,26 @@ class _Lines(HTMLParser):
             self.pieces.append(" ")
         if tag in VOID:
             return
-        region, out = (self.open[-1][1:3] if self.open else (0, False))
+        if tag == "a":
+            self._close_inline("a")
+            given = {k for k, _ in attrs}
+            self.link = "href" in given or given.isdisjoint(("id", "name"))  # else it only marks a place
+        _, region, out, _, inline = self.open[-1]
         if not out and self._left_out(tag, attrs):
             out = True
             self.cut |= tag in ENDS or dict(attrs).get("role") in OTHER_ROLES
         hints = frozenset() if out else self._hints(tag, attrs)
-        if hints and tag in INLINE:
-            hints, out = frozenset(), True
+        if tag in INLINE:
+            if not (self.names["pre"] or self.names["code"]):  # there, names tell the parts of a program
+                inline |= hints
+            hints = frozenset()
+        elif tag in BLOCKS:
+            inline = frozenset()
         if hints:
             self._flush()
         if (tag in REGIONS or hints) and not out:
-            self.parents.append(region)
-            self.region_tags.append(tag)
-            self.region_hints.append(hints)
-            region = len(self.parents) - 1
-        self.open.append((tag, region, out, bool(hints)))
+            region = self._region(region, tag, hints)
+        self.open.append(Element(tag, region, out, bool(hints), inline))
         self.names[tag] += 1
         if tag == "h1" and not out:
             self.titles.append(region)
@@ -169,22 +206,27 @@ class _Lines(HTMLParser):
         if self.names[tag]:
             if tag in BLOCKS or tag in OTHER_TAGS or tag in REGIONS:
                 self._close(tag)
-            else:  # an inline end tag does not close the block around it
-                for at in range(len(self.open) - 1, -1, -1):
-                    if self.open[at][0] == tag:
-                        self._close(tag)
-                        break
-                    if self.open[at][0] in BLOCKS:
-                        break
+            else:
+                self._close_inline(tag)
+        if tag == "a":
+            self.link = False
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.pieces.append(data)
-            self.prose |= not self.names["a"] and any(map(str.isalnum, data))
+        if self.open[-1].out:
+            return
+        self.pieces.append(data)
+        if any(map(str.isalnum, data)):
+            self.prose |= not self.link
+            self.inline |= self.open[-1].inline
+            self.plain |= not self.open[-1].inline
 
 
 def running_text(ratios: np.ndarray) -> np.ndarray:
-    """Which lines belong to the cluster of high smoothed text-to-tag ratios."""
+    """Which lines belong to the cluster of high smoothed text-to-tag ratios.
+
+    Ratios count by their logarithm, or one very long paragraph would be a cluster of its own.
+    """
+    ratios = np.log1p(ratios)
     kernel = np.exp(-0.5 * np.arange(-2, 3) ** 2)
     smooth = np.convolve(ratios, kernel, "full")[2:-2] / np.convolve(np.ones(len(ratios)), kernel, "full")[2:-2]
     low, high = smooth.min(), smooth.max()
@@ -210,6 +252,14 @@ def _sums(parser: _Lines, regions: list[int], amounts: np.ndarray) -> np.ndarray
     return held
 
 
+def _within(parser: _Lines, chosen: Callable[[int], bool]) -> np.ndarray:
+    """Which regions are chosen or lie in a chosen one."""
+    inside = np.zeros(len(parser.parents), dtype=bool)
+    for region, parent in enumerate(parser.parents):
+        inside[region] = chosen(region) or inside[parent]
+    return inside
+
+
 def _article_lines(parser: _Lines) -> list[Line]:
     """The lines outside the elements whose names tell that they are something else.
 
@@ -239,7 +289,7 @@ def _article_lines(parser: _Lines) -> list[Line]:
     kept, passed, cut = [], 0, False
     for line in parser.lines:
         if out[line.region]:
-            passed, cut = passed + line.tags, True
+            passed, cut = passed + line.tags, cut or parser.region_tags[line.region] != ""
         else:
             kept.append(line._replace(tags=line.tags + passed, cut=line.cut or cut))
             passed, cut = 0, False
@@ -257,27 +307,32 @@ def main_text(html: str | None) -> str:
     lines = _article_lines(parser) if parser.lines else []
     if not lines:
         return ""
-    texts, tags, regions, _, prose, _ = zip(*lines)
+    texts, tags, regions, headings, prose, _ = zip(*lines)
     length = np.array([len(text) for text in texts], dtype=np.float64)
     content = running_text(length / np.maximum(1, tags))
     if (content & prose).any():  # lines of links beside long text have high smoothed ratios too
         content &= prose
-    held = _sums(parser, list(regions), length * content)
-    marked = [r for r in np.flatnonzero(held >= MOST_OF_TEXT * held[0]) if parser.region_tags[r] in ARTICLES]
-    whole = np.flatnonzero(held >= held[0] * (1 - 1e-9))
-    chosen = int(marked[-1] if marked else whole[-1])
-    inside = np.zeros(len(held), dtype=bool)
-    for region in range(len(held)):
-        inside[region] = region == chosen or (region > 0 and inside[parser.parents[region]])
+    running = length * content
+    inside = {tag: _within(parser, lambda r, t=tag: parser.region_tags[r] == t)[list(regions)] for tag in ARTICLES}
+    for tag in ("article", "main"):
+        if running[inside[tag]].sum() >= MOST_OF_TEXT * running.sum():
+            # Of the rest of a main element around articles, lists of links are no article.
+            kept = inside[tag] | content | inside["main"] & (np.array(prose) | np.array(headings))
+            first = int(np.argmax(kept))
+            while first > 0 and headings[first - 1] and not lines[first].cut:
+                first -= 1
+                kept[first] = True
+            return "\n\n".join(text for text, keep in zip(texts, kept) if keep)
+    held = _sums(parser, list(regions), running)
+    chosen = max(r for r in np.flatnonzero(held >= held[0] * (1 - 1e-9)) if r == 0 or parser.region_tags[r] in REGIONS)
     # No element may hold the article alone: then it reaches from its first running text to its last.
     alone = parser.region_tags[chosen] not in ("", "body")
-    at = np.flatnonzero(inside[list(regions)] & (alone | content))
+    at = np.flatnonzero(_within(parser, lambda r: r == chosen)[list(regions)] & (alone | content))
     first, last = at[0], at[-1]
-    if not marked:
-        while first > 0 and not lines[first].cut and (lines[first - 1].heading or lines[first - 1].prose):
-            first -= 1
-        while last + 1 < len(lines) and not lines[last + 1].cut and lines[last + 1].prose:
-            last += 1
+    while first > 0 and not lines[first].cut and (headings[first - 1] or prose[first - 1]):
+        first -= 1
+    while last + 1 < len(lines) and not lines[last + 1].cut and prose[last + 1]:
+        last += 1
     return "\n\n".join(texts[first:last + 1])
 
 

@@ -174,6 +174,31 @@ def test_one_very_long_paragraph_does_not_hide_the_others():
     assert page_text.main_text("<body>" + "".join(f"<div>{t}</div>" for t in texts)).split("\n\n") == texts
 
 
+LONG = ("word " * 60).strip()
+
+
+@pytest.mark.parametrize("page, kept", [
+    # One form around the whole page, with a search form in it.
+    (f"<form id=aspnetForm><nav>Menu</nav><h1>H</h1><p>{LONG}</p><p>{LONG}</p><p>End.</p></form>", ["H", LONG, LONG, "End."]),
+    (f"<form><div><form><p>Search here</form></div><article><p>{LONG}</article></form>", [LONG]),
+    (f"<article><p>{LONG}</p><form><p>Leave your name</p><input></form></article>", [LONG]),
+    # Names of inline elements within a block.
+    (f"<article><p>{LONG}</p><pre><span class='hljs-comment'># adds</span></pre><pre>a + b <i class=comment># sum</i></pre></article>",
+     [LONG, "# adds", "a + b # sum"]),
+    (f"<article><p>{LONG} see <a class=related href=1>this page</a> too.</p><p><a class=related href=2>Read on</a></p></article>",
+     [f"{LONG} see this page too."]),
+    # Anchors that are no links, or are never closed.
+    (f"<a name=top><h1>H</h1><p>{LONG}</p><p>{LONG}</p><p>Short end.</p><p>Bye.</p>", ["H", LONG, LONG, "Short end.", "Bye."]),
+    (f"<p>{LONG} <a href=1>one <a href=2>two</a> end.</p><p>{LONG}</p><p>Short end.</p>", [f"{LONG} one two end.", LONG, "Short end."]),
+    # Further articles, and text beside the only one.
+    (f"<article><p>{LONG * 20}</p></article><article><h2>Next</h2><p>Short.</p></article>", [LONG * 20, "Next", "Short."]),
+    (f"<main><h1>H</h1><p>Intro.</p><article><p>{LONG}</p></article><ul><li><a href=1>More</a></ul></main>", ["H", "Intro.", LONG]),
+    (f"<h1>H</h1><article><p>{LONG * 20}</p></article><div><p>{LONG * 2}</p></div><footer>F</footer>", ["H", LONG * 20, LONG * 2]),
+])
+def test_all_of_the_article_stays(page, kept):
+    assert page_text.main_text(f"<html><body>{page}</body></html>").split("\n\n") == kept
+
+
 def test_url_rules_and_judgement(spark, table):
     urls = ["http://EXAMPLE.org/es/1", "http://a.example.org/en/12", "https://example.org", "http://x.com/de/1?q", "http://notorg/", None, "no url",
             "http://cheap-casino-pills.example.net/win", "http://www.botanics.example.net/en/4"]
