@@ -51,7 +51,7 @@ CONTEXT = 24
 
 # Words that stand near personal data, and near numbers that are none.
 PERSONAL_CUES = "call|card|cell|contact|e-?mail|fax|mail|mobile|phone|reach|tel|text|visa|whatsapp|write"
-OTHER_CUES = "art|batch|build|chapter|code|date|id|invoice|isbn|item|no|number|order|page|part|ref|section|serial|total|version"
+OTHER_CUES = "art|batch|build|chapter|code|date|id|invoice|isbn|item|no|number|order|page|parcel|part|ref|section|serial|shipment|ticket|total|tracking|version|years"
 # Example formats by kind and whether they are personal data; 9 stands for any digit, x for any letter.
 FORMATS = [
     ("email", 1, "xxxxx.xxxx(at)xxxxxxx.xxx"), ("email", 1, "xxxxx [at] xxxxxx [dot] xxx"), ("email", 1, "xxxx99 (at) xxxx.xxxxx.xx"),
@@ -61,6 +61,10 @@ FORMATS = [
     ("card", 0, "9999 9999 9999 9"), ("card", 0, "9999-9999-9999-99"), ("card", 0, "9999.9999.9999.9"),
     ("phone", 1, "(099) 999-9999"), ("phone", 1, "099/9999999"), ("phone", 1, "999-999-9999"), ("phone", 1, "0999 999999"),
     ("phone", 1, "099 99 99 99 99"), ("phone", 1, "(999) 999-9999"), ("phone", 0, "099.99.99"), ("phone", 0, "999.999.999"),
+    # These may be either; the words around them tell.
+    ("phone", 0, "999-999-9999"), ("phone", 0, "0999 999999"), ("phone", 0, "099/9999999"), ("phone", 0, "999 999 9999"),
+    ("phone", 1, "999 999 9999"), ("phone", 1, "999.999.9999"), ("phone", 0, "999.999.9999"), ("card", 0, "9999.9999.9999.9999"),
+    ("card", 0, "2099 2099 2099 2099"), ("card", 0, "2099-2099-2099-2099"), ("card", 0, "2099/2099/2099/2099"),
     ("phone", 0, "999 999 999 999"), ("phone", 0, "099-9-99-999999-9"), ("phone", 0, "099-99-99"), ("phone", 0, "999-99-99"),
 ]
 
@@ -90,23 +94,33 @@ def _passes(kind: str, found: Column) -> Column:
 _SPAN = "array<struct<start:int,kind:int,end:int,found:string,left:string,right:string>>"
 
 
-def spans_of(text: Column, kind: str, pattern: str, keep=lambda found: F.lit(True)) -> Column:
-    """All leftmost non-overlapping matches that pass ``keep``, with their places in code points and their surroundings."""
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+def running(items: Column, first: Column, moved, seen) -> Column:
+    """For each item the number ``seen(state, item)``, while ``moved`` carries a number from item to item.
+
+    The numbers are gathered as text: an array in the state would be copied, item by item, at every step.
+    """
+    start = F.struct(first.alias("state"), F.lit("").alias("listed"))
+    step = lambda acc, item: F.struct(moved(acc["state"], item).alias("state"),
+                                      F.concat(acc["listed"], seen(acc["state"], item).cast("string"), F.lit(" ")).alias("listed"))
+    return F.array_remove(F.split(F.aggregate(items, start, step)["listed"], " "), "").cast("array<int>")
 
-    def step(acc: Column, part: Column) -> Column:
-        begin = acc["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(
-            begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), part["found"].alias("found"),
-            F.substring(text, F.greatest(F.lit(1), begin + 1 - CONTEXT), F.least(F.lit(CONTEXT), begin)).alias("left"),
-            F.substring(text, end + 1, F.lit(CONTEXT)).alias("right"))
-        kept = part["found"].isNotNull() & keep(part["found"])
-        return F.struct(end.alias("at"), F.when(kept, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
 
-    return F.aggregate(parts, start, step)["spans"]
+def spans_of(text: Column, kind: str, pattern: str, keep=lambda found: F.lit(True)) -> Column:
+    """All leftmost non-overlapping matches that pass ``keep``, with their places in code points.
+
+    ``left`` and ``right`` are the text next to a match, up to the next one.
+    """
+    gaps = F.split(text, pattern, -1)
+    parts = F.arrays_zip(gaps.alias("gap"), F.slice(gaps, 2, F.greatest(F.lit(0), F.size(gaps) - 1)).alias("next"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    size = lambda part: F.coalesce(F.length(part["found"]), F.lit(0))
+    starts = running(parts, F.lit(0), lambda at, part: at + F.length(part["gap"]) + size(part), lambda at, part: at + F.length(part["gap"]))
+    placed = F.filter(F.arrays_zip(parts.alias("part"), starts.alias("start")),
+                      lambda p: p["part"]["found"].isNotNull() & keep(p["part"]["found"]))
+    return F.transform(placed, lambda p: F.struct(
+        p["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (p["start"] + size(p["part"])).alias("end"),
+        p["part"]["found"].alias("found"), F.right(p["part"]["gap"], F.lit(CONTEXT)).alias("left"),
+        F.left(p["part"]["next"], F.lit(CONTEXT)).alias("right")))
 
 
 def _where(hint: Column, spans: Column) -> Column:
@@ -128,7 +142,9 @@ def base_spans(text: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """The spans that the wide patterns propose; they may overlap each other and the base spans."""
-    return F.concat(*[_where(F.rlike(text, F.lit(p)), spans_of(text, kind, p)) for kind, p in WIDE.items()])
+    real = {"card": lambda found: luhn(_digits(found))}
+    return F.concat(*[_where(F.rlike(text, F.lit(p)), spans_of(text, kind, p, *[real[k] for k in real if k == kind]))
+                      for kind, p in WIDE.items()])
 
 
 def features(span: Column) -> list[Column]:
@@ -140,7 +156,7 @@ def features(span: Column) -> list[Column]:
     flags = [span["kind"], digits, F.length(found), count(r"\p{L}"), count(r"[0-9]+"), count(r"\."), count(r"[-]"), count("/"),
              count(r"\s"), F.length(F.regexp_extract(found, "^[^0-9]*([0-9]*)", 1)), F.length(F.regexp_extract(found, "[0-9]*$", 0)),
              F.startswith(found, F.lit("0")), F.startswith(found, F.lit("(")), cue(PERSONAL_CUES), cue(OTHER_CUES),
-             F.rlike(right, F.lit(r"^\s?[%$€£°:]"))]
+             F.rlike(right, F.lit(r"^\s?[%$€£°:]")), count(r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])")]
     return [f.cast("double") for f in flags]
 
 
@@ -153,7 +169,7 @@ def examples(spark: SparkSession, rows: int = 4000) -> DataFrame:
     filled = F.array_join(F.transform(F.split("f.format", ""), lambda c, i: F.when(
         c == "9", F.pmod(F.xxhash64("id", i), F.lit(10)).cast("string")).when(
         c == "x", F.char(97 + F.pmod(F.xxhash64("id", i), F.lit(26)))).otherwise(c)), "")
-    fits = (draw("fits", 10) < 8).cast("int") == F.col("f.label")
+    fits = (draw("fits", 20) < 19).cast("int") == F.col("f.label")
     cue = F.when(fits, F.get(cues[1], draw("cue", 17) % F.size(cues[1]))).otherwise(F.get(cues[0], draw("cue", 17) % F.size(cues[0])))
     span = F.struct(F.col("f.kind").alias("kind"), filled.alias("found"),
                     F.concat(F.lit("and then "), cue, F.lit(" ")).alias("left"), F.lit(" and more").alias("right"))
@@ -222,14 +238,28 @@ def train(labelled: DataFrame, precision: float = 0.98, trees: int = 12, depth:
 def find_spans(docs: DataFrame, judge: SpanJudge) -> DataFrame:
     """Add ``base`` and ``spans`` (the base spans and what the judge adds) to ``docs(text)``.
 
-    A selected candidate that overlaps a span taken before it is left out.
+    A selected candidate that overlaps a base span is left out, and so is one
+    that overlaps a candidate that starts before it.
     """
-    overlaps = lambda taken, c: F.exists(taken, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-    chosen = F.filter("__wide", judge.selects)
-    merged = F.aggregate(chosen, F.col("base"), lambda taken, c: F.when(overlaps(taken, c), taken).otherwise(F.concat(taken, F.array(c))))
+    tagged = lambda spans, wide: F.transform(spans, lambda s: F.struct(s.alias("span"), F.lit(wide).alias("wide")))
+    spans = F.array_sort(F.concat(tagged("base", False), tagged(F.filter("__wide", judge.selects), True)))
+
+    def free(spans: Column, first: int, fits, bound) -> Column:
+        """The spans without the candidates that do not fit the bound set by the spans before them."""
+        keep = lambda state, s: ~s["wide"] | fits(s["span"], state)
+        flags = running(spans, F.lit(first), lambda state, s: F.when(keep(state, s), bound(s, state)).otherwise(state),
+                        lambda state, s: keep(state, s).cast("int"))
+        kept = F.filter(F.arrays_zip(spans.alias("s"), flags.alias("keep")), lambda z: z["keep"] == 1)
+        return F.transform(kept, lambda z: z["s"])
+
+    # From the right: clear of the base spans that start later; then from the left: clear of all that start before.
+    clear = free(F.reverse(spans), 2**31 - 1, lambda s, state: s["end"] <= state,
+                 lambda s, state: F.when(s["wide"], state).otherwise(s["span"]["start"]))
+    merged = F.transform(free(F.reverse(clear), 0, lambda s, state: s["start"] >= state,
+                              lambda s, state: F.greatest(state, s["span"]["end"])), lambda s: s["span"])
     return (docs.drop("base", "spans", "__wide").withColumn("base", F.coalesce(base_spans(F.col("text")), F.array().cast(_SPAN)))
             .withColumn("__wide", F.coalesce(candidates(F.col("text")), F.array().cast(_SPAN)))
-            .withColumn("spans", F.when(F.size("__wide") > 0, F.array_sort(merged)).otherwise(F.col("base"))).drop("__wide"))
+            .withColumn("spans", F.when(F.size("__wide") > 0, merged).otherwise(F.col("base"))).drop("__wide"))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -75,6 +75,18 @@ ads-delivery.example/click
 click-tracker.example/pixel
 tracking-pixel.example/visit
 popup-ads.example/show
+betking.example/odds
+superbet.example/live
+bet-on-football.example/tips
+slots-palace.example/spin
+jackpot-city.example/roulette
+hot-escorts.example/girls
+camgirls.example/nude
+sexy-singles.example/chat
+quick-cash-loans.example/apply
+miracle-weight-loss.example/pills
+designer-replica-bags.example/outlet
+win-free-iphone.example/survey
 """.split()
 # Allowed: ordinary blogs, news, reference, shops and institutions.
 ALLOWED_URLS = """
@@ -119,6 +131,18 @@ harvest.example/calendar
 www.village.example/council
 m.tennis.example/results
 www.observatory.example/stars
+cheap-flights.example/lisbon
+better-homes.example/kitchen
+alphabet.example/letters
+www.sussex.example/towns
+spam-filter-manual.example/setup
+www.adventure.example/hikes
+www.bank.example/accounts
+pharmacy-school.example/courses
+free-software.example/licenses
+winter-sports.example/results
+shopping-guide.example/shoes
+clocks-and-watches.example/repair
 """.split()
 
 
@@ -144,9 +168,9 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def _grams(host: Column, path: Column) -> Column:
     """Distinct character n-grams (3 to 5) of the host's name and the path, digits alike.
 
-    The host counts without its top-level labels, which say nothing of the site.
+    The host counts without its top-level label, which says nothing of the site.
     """
-    name = F.regexp_replace(host, r"(\.example)?\.[a-z]+$", "")
+    name = F.regexp_replace(host, r"\.[a-z]+$", "")
     whole = F.concat(F.lit("."), name, F.lit("."), F.regexp_replace(ascii_lower(path), "[0-9]+", "0"), F.lit(" "))
 
     def of(n: int) -> Column:

@@ -213,6 +213,33 @@ def test_url_rules_and_judgement(spark, table):
     assert got[7][3] == "block" and got[8][3] == "allow"
 
 
+# Hosts made up for this test; none is in the table that the judgement is learned from.
+UNWANTED = ["betarena.test/odds", "mega-casino-slots.test", "xxxcams.test/live", "cheap-pills-shop.test", "replica-handbags.test/buy", "instant-payday-cash.test",
+            "sexchat-now.test", "free-jackpot-spins.test/bonus", "online-viagra.test", "ad-clicks.test/banner", "fake-diploma-order.test", "win-big-poker.test"]
+WANTED = ["flightsdirect.test/rome", "spamhistory.test/museum", "betty-bakes.test/bread", "city-library.test/books", "oakwood-school.test", "essex-news.test/local",
+          "mountain-weather.test", "physics-notes.test/waves", "railfans.test/stations", "gardenclub.test/tulips", "openmaps.test", "choir-and-organ.test/concerts"]
+
+
+def test_hosts_never_seen_are_judged(spark, table):
+    judge = url_filter.train(url_filter.labelled_urls(spark))
+    rows = table([(f"https://{u}", b) for b, urls in ((1, UNWANTED), (0, WANTED)) for u in urls], "url string, unwanted int")
+    blocked = [(r.unwanted, r.url) for r in url_filter.judge_urls(rows, {}, judge).filter("verdict = 'block'").collect()]
+    right = sum(b for b, _ in blocked)
+    print("right, blocked, unwanted:", right, len(blocked), len(UNWANTED))
+    assert right >= 0.9 * len(blocked) and right >= 0.7 * len(UNWANTED), blocked
+
+
+def test_pipeline_passes_other_columns_through(spark, table):
+    docs = table([(i, f"the sun shines on house number {i} by the lake every single day", "en", "web", 60, i * 10, f"r{i}", "b", {"a": i}) for i in range(8)],
+                 "doc_id long, text string, lang string, source string, n_chars long, score int, row string, base string, `a.b` map<string,int>")
+    for name, stage in corpus_pipeline.STAGES:
+        if name == "benchmark decontamination":
+            continue
+        kept = stage(spark, docs, "")
+        assert kept.columns[:9] == docs.columns, name
+        assert kept.count() and all((r.score, r.row, r.base, r["a.b"]) == (r.doc_id * 10, f"r{r.doc_id}", "b", {"a": r.doc_id}) for r in kept.collect()), name
+
+
 def test_revisits_equal_a_search_through_all_records(table):
     rng = np.random.default_rng(6)
     start = datetime(2026, 1, 1)

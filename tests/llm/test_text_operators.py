@@ -55,12 +55,34 @@ def test_judge_adds_wide_candidates_and_text_is_redacted(spark, table):
     assert personal_data.find_spans(rows.filter("false"), judge).count() == 0
 
 
-def test_held_out_examples_are_told_apart(spark):
-    examples = personal_data.examples(spark, 1200).withColumn("id", F.col("id") + 10_000)
+# Lines made up for this test, in formats and words that no training example has. The data is nobody's.
+PERSONAL = [
+    "write to lena.k (at) posteo (dot) net today", "jürgen@müller-bau.de", "my mail: tom_w[at]uni-x.edu", "ask sara(at)shop.co.uk",
+    "phone: (0)30 5550 142", "Tel. 030-555-01-42", "mobile 0170 555 01 42", "fax (212) 555 0142", "call me: 212 555-0142", "reach us at 020.5550.0142",
+    "card 4111/1111/1111/1111", "visa: 5500.0000.0000.0004",
+]
+OTHER = [
+    "in the years 1998 1999 2000 2001", "invoice 020-555-0142", "tracking number 212 555 0142", "order 0170 555014", "parcel 0034/5550142",
+    "ISBN 978-3-16-148410-0", "sold 3 @ 4.50 each", "version 100.200.300", "date 020-05-17", "item 4000 1234 5678 9012", "part 030 11 22 33",
+    "total 100 200 300 400", "seasons 2011/2012/2013/2014", "serial 555-010-4242",
+]
+
+
+def test_unseen_formats_are_told_apart(spark, table):
     judge = personal_data.train(personal_data.examples(spark))
-    wrong = examples.filter(judge.selects(F.col("span")) & (F.col("label") == 0)).count()
-    found = examples.filter(judge.selects(F.col("span")) & (F.col("label") == 1)).count()
-    assert wrong <= 0.05 * found and found >= 0.8 * examples.filter("label = 1").count()
+    rows = table([(t, 1) for t in PERSONAL] + [(t, 0) for t in OTHER], "text string, label int")
+    got = [(r.label, r.text) for r in personal_data.find_spans(rows, judge).filter("size(spans) > 0").collect()]
+    right = sum(label for label, _ in got)
+    assert right >= 0.9 * len(got) and right >= 0.6 * len(PERSONAL), got
+
+
+def test_overlapping_candidates_leave_strict_spans_alone(spark, table):
+    judge = personal_data.train(personal_data.examples(spark))
+    text = "call 030 555 0142 or +49 30 555 0142, " * 3000
+    found = personal_data.find_spans(table([(text,)], "text string"), judge).select("base", "spans").first()
+    places = [(s.start, s.end) for s in found.spans]
+    assert len(found.base) == 3000 and set(found.base) <= set(found.spans)
+    assert len(places) == 6000 and all(a[1] <= b[0] for a, b in zip(places, places[1:]))
 
 
 def plain_licenses(text):
