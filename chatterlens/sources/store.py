@@ -72,8 +72,11 @@ def new_folder(path: str) -> str:
     return f"{path}/data/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, looked_up: str | None = None) -> None:
+    """Write ``df`` to ``path``; with a Bloom filter per row group for the column that rows are ``looked_up`` by."""
     writer = df.write
+    if looked_up:
+        writer = writer.options(**{f"parquet.bloom.filter.enabled#{looked_up}": "true", "parquet.bloom.filter.adaptive.enabled": "true"})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -141,6 +144,14 @@ class KeyedTable:
         """The current rows, as of this call."""
         return self._at(current_state(self.spark, self.path))
 
+    def find(self, *keys: str) -> DataFrame:
+        """The current rows of a few keys; row groups whose Bloom filter holds none of them are not read."""
+        state = current_state(self.spark, self.path)
+        if state is None:
+            return self._at(None)
+        held = self.spark.read.schema(self.schema).parquet(*state.folders)
+        return latest_per_key(held.filter(F.col(self.key).isin(*keys)), [self.key], self.version)
+
     def newer(self, rows: DataFrame) -> DataFrame:
         """Of each key in ``rows`` the newest row, if it beats the table's; only keys and versions are compared."""
         newest = latest_per_key(rows, [self.key], self.version)
@@ -158,7 +169,7 @@ class KeyedTable:
         folders, sizes = [*(state.folders if state else ()), folder], [*(state.note["rows"] if state else ()), count]
         if 4 * sum(sizes[1:]) >= sizes[0] and len(sizes) > 1 or len(sizes) > self.MOST_CHANGES:
             whole = new_folder(self.path)
-            write_table(self._at(State(0, tuple(folders))), whole)
+            write_table(self._at(State(0, tuple(folders))), whole, looked_up=self.key)
             folders, sizes = [whole], [self._folder(whole).count()]
         set_state(self.spark, self.path, folders, {"rows": sizes})
         return count
@@ -166,5 +177,5 @@ class KeyedTable:
     def merge(self, rows: DataFrame) -> int:
         """Load ``rows``: new keys are added, changed ones replaced, all others left alone; returns how many rows were written."""
         folder = new_folder(self.path)
-        write_table(self.newer(rows), folder)
+        write_table(self.newer(rows), folder, looked_up=self.key)
         return self.adopt(folder)

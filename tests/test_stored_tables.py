@@ -68,3 +68,23 @@ def test_small_changes_are_kept_apart_until_they_add_up(spark, tmp_path):
         sizes.append(len(store.current_state(spark, table.path).folders))
     assert sizes == [1, 2, 3, 1]
     assert {r.id: r.text for r in table.read().collect()} == {str(i): "new" if i < 30 else "old" for i in range(100)}
+
+
+def test_a_lookup_skips_row_groups_without_the_key(spark, tmp_path):
+    keys = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("id"), F.lit(1).alias("version"), F.lit("x").alias("text"))
+    table = store.KeyedTable(spark, str(tmp_path / "t"), SCHEMA, "id", ["version"])
+    assert table.find("a").count() == 0
+    table.merge(keys)
+    known = keys.first().id
+    table.merge(spark.createDataFrame([(known, 2, "y")], SCHEMA))
+    assert [tuple(r) for r in table.find(known, "none").collect()] == [(known, 2, "y")]
+
+    def rows_read(folder, key):
+        found = spark.read.parquet(folder).filter(F.col("id") == key)
+        found.collect()
+        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    plain = str(tmp_path / "plain")
+    store.write_table(keys, plain)
+    absent = "7" + "0" * 63  # within the range of the keys, but none of them
+    assert rows_read(plain, absent) > 0 == rows_read(store.current_state(spark, table.path).folders[0], absent)
