@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.llm import decontaminate, language, mixing, personal_data, simhash
-from chatterlens.llm.common import row_key, saved
+from chatterlens.llm.common import row_key
+from chatterlens.sources.store import saved
 from chatterlens.sources.tables import read_table
 
 
