@@ -5,24 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.session import run_dir
 
 # A table of fixed-width rows is broadcast only up to this many bytes.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to a new folder on the cluster's shared storage and return a reader of it.
-
-    It cuts the lineage: a lost executor costs a re-read, not a recomputation,
-    and the planner knows the table's true size.
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(df: DataFrame, row_bytes: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Hint ``df`` for broadcast if its counted rows of at most ``row_bytes`` fit; else leave the join to shuffle."""
     most = max_bytes // row_bytes

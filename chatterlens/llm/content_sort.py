@@ -23,7 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatterlens.llm.common import broadcast_if_small, in_order, saved
+from chatterlens.llm.common import broadcast_if_small, in_order
+from chatterlens.sources.store import saved
 from chatterlens.sources.tables import read_table
 
 LEADING_BYTES = 32

@@ -24,7 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.llm.common import BROADCAST_BYTES, broadcast_if_small, row_key, saved
+from chatterlens.llm.common import BROADCAST_BYTES, broadcast_if_small, row_key
+from chatterlens.sources.store import saved
 from chatterlens.sources.tables import read_table
 
 WINDOW = 8

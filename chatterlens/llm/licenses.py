@@ -23,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatterlens.llm.common import ascii_lower, broadcast_if_small, row_key, saved
+from chatterlens.llm.common import ascii_lower, broadcast_if_small, row_key
+from chatterlens.sources.store import saved
 from chatterlens.sources.tables import read_table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
