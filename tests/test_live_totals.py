@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import classify_sentiment
+from chatterlens.operators import enrich
 from chatterlens.operators.enrich import enrich_comments
 from chatterlens.operators.ingest import parse_comments
 from chatterlens.operators.topics import assign_topic_first
@@ -122,3 +123,13 @@ def test_alerts_are_stored_once(spark):
     totals.mood_alerts_job(spark, d)
     table = jobs.live_tables(spark, d, "mood_alerts").table("alerts")
     assert read_current(spark, table).count() == sum(r.is_alert for r in days)
+
+
+def test_tasks_of_the_enrichment_do_not_grow_with_the_text(spark, monkeypatch):
+    monkeypatch.setattr(enrich, "TASK_TEXT_BYTES", 2000)
+    res = load_resources(spark, data_dir("sf0.001"))
+    body = "A good day for solar panels, not a bad one. "  # made up for the test
+    for n in (200, 800):
+        texts = spark.range(n).select(F.col("id").alias("msg_offset"), F.lit("c").alias("subreddit"), F.lit(body).alias("body"))
+        tasks = enrich_comments(texts, res).rdd.glom().map(len).collect()
+        assert sum(tasks) == n and max(tasks) * len(body) < 3 * 2000
