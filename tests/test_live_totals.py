@@ -133,3 +133,14 @@ def test_tasks_of_the_enrichment_do_not_grow_with_the_text(spark, monkeypatch):
         texts = spark.range(n).select(F.col("id").alias("msg_offset"), F.lit("c").alias("subreddit"), F.lit(body).alias("body"))
         tasks = enrich_comments(texts, res).rdd.glom().map(len).collect()
         assert sum(tasks) == n and max(tasks) * len(body) < 3 * 2000
+
+
+def test_a_feed_of_one_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(enrich, "TASK_TEXT_BYTES", 20_000)
+    d, live, dealt = data_dir("sf0.001"), LiveTables(str(tmp_path / "live")), []
+    monkeypatch.setattr(totals, "parse_comments", lambda df: dealt.append(df.rdd.getNumPartitions()) or parse_comments(df))
+    read_table(spark, d, "comment_messages").coalesce(1).write.parquet(str(tmp_path / "feed"))
+    found = totals.run_mood_job(spark, d, read_feed_stream(spark, str(tmp_path / "feed")), live)
+    ids = parse_comments(read_table(spark, d, "comment_messages")).select("id").distinct().count()
+    assert len(dealt) == 1 and dealt[0] > 4
+    assert found.agg(F.sum(F.expr("positive_count + negative_count + neutral_count"))).first()[0] == ids
