@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import classify_sentiment, event_time, join_keywords, row_id, split_keywords
-from chatterlens.operators import topics
+from chatterlens.operators import keywords, topics, words
 from chatterlens.operators.dims import small
 from chatterlens.operators.keywords import extract_keywords
 from chatterlens.operators.sentiment import score_sentiment
@@ -155,6 +155,25 @@ def test_a_long_stop_list_gives_the_same_phrases(spark):
     assert any(short.values()) and short == long
 
 
+def test_texts_are_enriched_inside_their_rows(spark, resources):
+    """Words are neither shuffled nor sorted with those of other texts; long dictionaries are joined and give the same."""
+    lexicon, modifiers = resources
+    stops = spark.createDataFrame([("is",), ("a",), ("not",)], "word string")
+    texts = ["A good day is a GOOD day, not bad", "isn't  good\n. . . day day day", "\u0001 good-bad x", "a", None]  # made up for the test
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, body string")
+    enriched = lambda: extract_keywords(score_sentiment(df, lexicon, modifiers, "k"), stops, "k")
+    inside = enriched()
+    plan = inside._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Exchange", "Window", "Aggregate", "Join"))
+    want = sorted(map(tuple, inside.select("k", "sentiment_score", "keywords").collect()))
+    most, words.INLINE_WORDS_MAX = words.INLINE_WORDS_MAX, 1
+    keywords_max, keywords.INLINE_WORDS_MAX = keywords.INLINE_WORDS_MAX, 1
+    try:
+        assert sorted(map(tuple, enriched().select("k", "sentiment_score", "keywords").collect())) == want
+    finally:
+        words.INLINE_WORDS_MAX, keywords.INLINE_WORDS_MAX = most, keywords_max
+
+
 def test_only_tables_of_few_bytes_are_broadcast(spark):
     rows = spark.range(100).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
     hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
